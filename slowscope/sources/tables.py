@@ -22,7 +22,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(spark: SparkSession, dataset_dir: str, name: str) -> str | None:
-    base = dataset_dir.rstrip("/")
+    from slowscope.sources.dataset import latest_version
+
+    base = latest_version(spark, dataset_dir) or dataset_dir.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
         if _exists(spark, candidate):
             return candidate
