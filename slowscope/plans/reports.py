@@ -229,3 +229,80 @@ def resolve_local_time(spark: SparkSession, dataset_dir: str, minute: str | None
         )
         minute = first[0]["m"] if first else "1970-01-01T00:00"
     return timeline.resolve_local_time(slow, conns, auth, minute, mode)
+
+
+# --- currentOp snapshots -------------------------------------------------------------
+
+def _snapshots(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return T.currentop_snapshots(spark, dataset_dir)
+
+
+def currentop_operations(spark: SparkSession, dataset_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Operations of every readable snapshot; unreadable snapshots are written to a quarantine folder."""
+    from slowscope.operators import currentop
+    from slowscope.session import new_output_path
+
+    snaps = _snapshots(spark, dataset_dir)
+    target = quarantine_dir or new_output_path(spark, "currentop_quarantine")
+    currentop.quarantined_snapshots(snaps).write.mode("errorifexists").parquet(target)
+    return currentop.currentop_operations(snaps)
+
+
+def currentop_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.currentop_counts(_snapshots(spark, dataset_dir))
+
+
+def currentop_durations(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.currentop_durations(_snapshots(spark, dataset_dir))
+
+
+def long_running_ops(spark: SparkSession, dataset_dir: str, threshold_s: float = 30) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.long_running_ops(_snapshots(spark, dataset_dir), threshold_s)
+
+
+def lock_analysis(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.lock_analysis(_snapshots(spark, dataset_dir))
+
+
+def top_ops_by_cpu(spark: SparkSession, dataset_dir: str, limit: int = 50) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.top_ops_by_cpu(_snapshots(spark, dataset_dir), limit)
+
+
+def currentop_hotspots(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.currentop_hotspots(_snapshots(spark, dataset_dir))
+
+
+def ops_per_client(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.ops_per_client(_snapshots(spark, dataset_dir))
+
+
+def currentop_scans(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.currentop_scans(_snapshots(spark, dataset_dir))
+
+
+def duplicate_op_shapes(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.duplicate_op_shapes(_snapshots(spark, dataset_dir))
+
+
+def currentop_recommendations(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import currentop
+
+    return currentop.currentop_recommendations(_snapshots(spark, dataset_dir))
