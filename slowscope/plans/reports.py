@@ -306,3 +306,138 @@ def currentop_recommendations(spark: SparkSession, dataset_dir: str) -> DataFram
     from slowscope.operators import currentop
 
     return currentop.currentop_recommendations(_snapshots(spark, dataset_dir))
+
+
+# --- index advisor -------------------------------------------------------------------
+
+def _advisor_slow(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return T.slow_queries(spark, dataset_dir)
+
+
+def index_candidates(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.index_candidates(_advisor_slow(spark, dataset_dir))
+
+
+def index_suggestions(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.index_suggestions(_advisor_slow(spark, dataset_dir))
+
+
+def top_index_suggestions(spark: SparkSession, dataset_dir: str, limit: int = 10) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.top_index_suggestions(_advisor_slow(spark, dataset_dir), limit)
+
+
+def index_namespace_stats(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.index_namespace_stats(_advisor_slow(spark, dataset_dir))
+
+
+def index_review_rows(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.index_review_rows(_advisor_slow(spark, dataset_dir))
+
+
+def collscan_samples(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.collscan_samples(_advisor_slow(spark, dataset_dir))
+
+
+def index_advisor_summary(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    from slowscope.operators import advisor
+
+    return advisor.index_advisor_summary(_advisor_slow(spark, dataset_dir))
+
+
+# --- exports -------------------------------------------------------------------------
+
+def _out(spark: SparkSession, out_dir: str | None, kind: str) -> str:
+    from slowscope.session import new_output_path
+
+    return out_dir or new_output_path(spark, kind)
+
+
+def export_slow_queries(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 5000, out_dir: str | None = None) -> DataFrame:
+    """Newest matching executions (at most 50 000) with match count and truncation flag, written as JSON."""
+    from pyspark.sql import functions as F
+
+    from slowscope.plans.exports import write_export
+
+    slow = T.slow_queries(spark, dataset_dir)
+    capped = max(1, min(int(limit), listings.EXPORT_CAP))
+    rows = listings.export_slow_query_rows(slow, flt, capped)
+    total = slow.where((flt or SlowQueryFilter()).column()).agg(F.count(F.lit(1)).alias("total_matched"))
+    return write_export(spark, rows, _out(spark, out_dir, "export_slow_queries"), {"filters": flt or SlowQueryFilter(), "limit": capped}, total, capped)
+
+
+def export_unique_patterns(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 5000, out_dir: str | None = None) -> DataFrame:
+    from slowscope.plans.exports import write_export
+
+    rows = listings.unique_patterns(T.slow_queries(spark, dataset_dir), flt, limit)
+    return write_export(spark, rows, _out(spark, out_dir, "export_unique_patterns"), {"filters": flt or SlowQueryFilter(), "limit": limit})
+
+
+def export_pattern_analysis(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, out_dir: str | None = None) -> DataFrame:
+    from slowscope.plans.exports import write_export
+
+    analysis = patterns.analyze_slow_query_patterns(T.slow_queries(spark, dataset_dir), flt)
+    rows = patterns.pattern_analysis_export_shape(analysis)
+    return write_export(spark, rows, _out(spark, out_dir, "export_pattern_analysis"), {"filters": flt or SlowQueryFilter(exclude_system=True)})
+
+
+def export_trend_analysis(spark: SparkSession, dataset_dir: str, grouping: str = "namespace", flt: SlowQueryFilter | None = None, out_dir: str | None = None) -> DataFrame:
+    """Trend summary and trend series of one grouping, as one JSON export with a ``section`` column."""
+    from pyspark.sql import functions as F
+
+    from slowscope.plans.exports import write_export
+
+    slow = T.slow_queries(spark, dataset_dir)
+    summ = summary.trend_summary(slow, grouping, flt, 50)
+    series = listings.trend_series(slow, grouping, flt, 500)
+    cols = {
+        "group_key": "string", "executions": "bigint", "avg_duration_ms": "double", "max_duration_ms": "int",
+        "total_duration_ms": "bigint", "total_docs_examined": "bigint", "total_docs_returned": "bigint",
+        "timestamp": "string", "ts_epoch": "bigint", "duration_ms": "int", "docs_examined": "int",
+        "docs_returned": "int", "file_id": "bigint", "line_number": "int",
+    }
+
+    def shape(df: DataFrame, section: str) -> DataFrame:
+        return df.select(
+            F.lit(section).alias("section"),
+            *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in cols.items()],
+        )
+
+    rows = shape(summ, "summary").unionByName(shape(series, "series"))
+    return write_export(spark, rows, _out(spark, out_dir, "export_trend_analysis"), {"grouping": grouping, "filters": flt or SlowQueryFilter()})
+
+
+def export_index_advice(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-collection suggestions with commands, and the review rows, as one JSON export (long form)."""
+    from pyspark.sql import functions as F
+
+    from slowscope.operators import advisor
+    from slowscope.plans.exports import write_export
+
+    slow = T.slow_queries(spark, dataset_dir)
+    sugg = advisor.index_suggestions(slow).select(
+        F.lit("suggestion").alias("record_type"), "namespace", "rank", "spec", "index_keys", "command", "priority",
+        "justification", "occurrences", "impact_score",
+        F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("int").alias("line_number"),
+        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("query_text"),
+    )
+    reviews = advisor.index_review_rows(slow).select(
+        F.lit("review").alias("record_type"), "namespace", F.lit(None).cast("int").alias("rank"),
+        F.lit(None).cast("string").alias("spec"), F.lit(None).cast("string").alias("index_keys"),
+        F.lit(None).cast("string").alias("command"), F.lit(None).cast("string").alias("priority"),
+        F.lit(None).cast("string").alias("justification"), F.lit(None).cast("bigint").alias("occurrences"),
+        F.lit(None).cast("bigint").alias("impact_score"), "file_id", "line_number", "reason", "query_text",
+    )
+    params = {"time_filter": "ts_epoch > 0", "exclude_system": True}
+    return write_export(spark, sugg.unionByName(reviews), _out(spark, out_dir, "export_index_advice"), params, single_file=False)
