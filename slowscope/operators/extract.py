@@ -61,15 +61,17 @@ def select_log_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, include_skipped: bool = False) -> DataFrame:
     """Candidate lines of log files, parsed once, with their route ('slow', 'connection', 'auth', 'other')
-    or rejection reason ('bad_json', 'no_time').
+    or rejection reason ('bad_json', 'no_time'); with ``include_skipped`` the other lines of log files
+    are kept too, as kind 'skipped'.
 
     Columns: file_name, line_number, line, ctx, msg, c, attr (struct), date, kind, reason.
     """
     env = envelope("line")
-    parsed = lines.where(is_log_file("file_name") & is_candidate("line")).select(
-        "file_name", "line_number", "line", env.alias("env")
+    keep = is_log_file("file_name") if include_skipped else is_log_file("file_name") & is_candidate("line")
+    parsed = lines.where(keep).select(
+        "file_name", "line_number", "line", is_candidate("line").alias("candidate"), F.when(is_candidate("line"), env).alias("env")
     )
     bad_json = F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull()
     date = date_text(F.col("env.t"))
@@ -78,14 +80,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for phrase in AUTH_SUCCESS_PHRASES + AUTH_FAILURE_PHRASES:
         is_auth_phrase = is_auth_phrase | F.coalesce(msg.contains(phrase), F.lit(False))
     kind = (
-        F.when(bad_json, F.lit("rejected"))
+        F.when(~F.col("candidate"), F.lit("skipped"))
+        .when(bad_json, F.lit("rejected"))
         .when(date.isNull(), F.lit("rejected"))
         .when(F.coalesce(msg.contains("slow query"), F.lit(False)), F.lit("slow"))
         .when(F.coalesce(msg.contains("connection accepted") | msg.contains("connection ended"), F.lit(False)), F.lit("connection"))
         .when(F.coalesce(F.col("env.c") == "ACCESS", F.lit(False)) & is_auth_phrase, F.lit("auth"))
         .otherwise(F.lit("other"))
     )
-    reason = F.when(bad_json, F.lit("bad_json")).when(date.isNull(), F.lit("no_time"))
+    reason = F.when(~F.col("candidate"), F.lit(None)).when(bad_json, F.lit("bad_json")).when(date.isNull(), F.lit("no_time"))
     return parsed.select(
         "file_name",
         "line_number",
@@ -146,15 +149,18 @@ SLOW_COLUMNS = [
 ]
 
 
-def extract_slow_queries(parsed: DataFrame, with_line: bool = False) -> DataFrame:
-    """One typed slow-query row per distinct routed line."""
-    rows = parsed.where(F.col("kind") == "slow").select(
-        *LINE_KEY, *( ["line"] if with_line else [] ), *slow_query_columns()
-    )
+def slow_query_rows(parsed: DataFrame) -> DataFrame:
+    """Typed slow-query rows of the lines routed 'slow' (no de-duplication)."""
+    rows = parsed.where(F.col("kind") == "slow").select(*LINE_KEY, *slow_query_columns())
     rows = rows.withColumn(
         "query_hash", F.coalesce(F.col("server_hash"), synthetic_hash("database", "collection", "query_text"))
     )
-    return rows.dropDuplicates(LINE_KEY).select(*SLOW_COLUMNS, *(["line"] if with_line else []))
+    return rows.select(*SLOW_COLUMNS)
+
+
+def extract_slow_queries(parsed: DataFrame) -> DataFrame:
+    """One typed slow-query row per distinct routed line."""
+    return slow_query_rows(parsed).dropDuplicates(LINE_KEY)
 
 
 def operation_of_command(parsed: DataFrame) -> DataFrame:
@@ -197,24 +203,28 @@ CONNECTION_COLUMNS = [
 
 def extract_connections(parsed: DataFrame) -> DataFrame:
     """One connection event row per distinct line routed 'connection'."""
+    return connection_rows(parsed).dropDuplicates(LINE_KEY)
+
+
+def connection_columns() -> list[Column]:
+    """Typed connection columns of a parsed line routed 'connection'."""
     address, port = split_remote(_remote_text())
     event = F.when(F.lower(F.col("msg")).contains("connection accepted"), F.lit("accepted")).otherwise(F.lit("ended"))
-    return (
-        parsed.where(F.col("kind") == "connection")
-        .select(
-            *LINE_KEY,
-            *_time_columns(),
-            event.alias("event"),
-            _connection_id().alias("connection_id"),
-            address.alias("remote_address"),
-            port.alias("remote_port"),
-            int_or_null(_a("connectionCount")).alias("connection_count"),
-            _a("appName").alias("app_name"),
-            _a("driver").alias("driver"),
-        )
-        .dropDuplicates(LINE_KEY)
-        .select(*CONNECTION_COLUMNS)
-    )
+    return [
+        *_time_columns(),
+        event.alias("event"),
+        _connection_id().alias("connection_id"),
+        address.alias("remote_address"),
+        port.alias("remote_port"),
+        int_or_null(_a("connectionCount")).alias("connection_count"),
+        _a("appName").alias("app_name"),
+        _a("driver").alias("driver"),
+    ]
+
+
+def connection_rows(parsed: DataFrame) -> DataFrame:
+    """Connection event rows of the lines routed 'connection' (no de-duplication)."""
+    return parsed.where(F.col("kind") == "connection").select(*LINE_KEY, *connection_columns()).select(*CONNECTION_COLUMNS)
 
 
 AUTH_COLUMNS = [
@@ -225,54 +235,95 @@ AUTH_COLUMNS = [
 
 def extract_authentications(parsed: DataFrame) -> DataFrame:
     """One authentication row per distinct line routed 'auth'."""
+    return authentication_rows(parsed).dropDuplicates(LINE_KEY)
+
+
+def authentication_columns() -> list[Column]:
+    """Typed authentication columns of a parsed line routed 'auth'."""
     user_attr = _a("user")
     user_obj = F.when(is_object_text(user_attr), F.from_json(user_attr, "map<string,string>"))
     obj_user = first_nonblank(*[user_obj.getItem(k) for k in ("user", "userName", "username", "name")])
     obj_db = F.coalesce(*[user_obj.getItem(k) for k in ("db", "dbName", "database")])
     user = F.when(user_obj.isNotNull(), obj_user).otherwise(nonblank(user_attr))
     user = F.coalesce(user, first_nonblank(_a("principalName"), _a("principal"), _a("principal_user")))
-    database = F.coalesce(F.when(user_obj.isNotNull(), obj_db), first_nonblank(_a("db"), _a("authenticationDatabase"), _a("principalDb")))
+    database = F.coalesce(
+        F.when(user_obj.isNotNull(), obj_db), first_nonblank(_a("db"), _a("authenticationDatabase"), _a("principalDb"))
+    )
     msg = F.lower(F.col("msg"))
     success = F.lit(False)
     for phrase in AUTH_SUCCESS_PHRASES:
         success = success | msg.contains(phrase)
     address, port = split_remote(_remote_text())
-    return (
-        parsed.where(F.col("kind") == "auth")
-        .select(
-            *LINE_KEY,
-            *_time_columns(),
-            user.alias("user"),
-            database.alias("database"),
-            first_nonblank(_a("mechanism"), _a("mechanismName")).alias("mechanism"),
-            F.when(success, F.lit("success")).otherwise(F.lit("failure")).alias("result"),
-            _connection_id().alias("connection_id"),
-            address.alias("remote_address"),
-            port.alias("remote_port"),
-            _a("appName").alias("app_name"),
-            first_nonblank(_a("error"), _a("err")).alias("error"),
-        )
-        .dropDuplicates(LINE_KEY)
-        .select(*AUTH_COLUMNS)
-    )
+    return [
+        *_time_columns(),
+        user.alias("user"),
+        database.alias("database"),
+        first_nonblank(_a("mechanism"), _a("mechanismName")).alias("mechanism"),
+        F.when(success, F.lit("success")).otherwise(F.lit("failure")).alias("result"),
+        _connection_id().alias("connection_id"),
+        address.alias("remote_address"),
+        port.alias("remote_port"),
+        _a("appName").alias("app_name"),
+        first_nonblank(_a("error"), _a("err")).alias("error"),
+    ]
+
+
+def authentication_rows(parsed: DataFrame) -> DataFrame:
+    """Authentication rows of the lines routed 'auth' (no de-duplication)."""
+    return parsed.where(F.col("kind") == "auth").select(*LINE_KEY, *authentication_columns()).select(*AUTH_COLUMNS)
 
 
 MEASURE_ATTRS = ("durationMillis", "docsExamined", "nReturned", "docsReturned", "keysExamined")
 
 
-def quarantine_bad_lines(parsed: DataFrame) -> DataFrame:
-    """Candidate lines that cannot be used as events, with the reason; 'bad_number' lines are still ingested."""
+def quarantine_reason() -> Column:
+    """Why a parsed line is quarantined: bad_json, no_time, bad_number (still ingested), else null."""
     bad_number = F.lit(False)
     for name in MEASURE_ATTRS:
         bad_number = bad_number | F.coalesce(is_bad_number(_a(name)), F.lit(False))
-    reason = F.coalesce(
-        F.col("reason"), F.when((F.col("kind") == "slow") & bad_number, F.lit("bad_number"))
-    )
-    return (
-        parsed.select(*LINE_KEY, reason.alias("reason"), "line")
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(LINE_KEY)
-    )
+    return F.coalesce(F.col("reason"), F.when((F.col("kind") == "slow") & bad_number, F.lit("bad_number")))
+
+
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.select(*LINE_KEY, quarantine_reason().alias("reason"), "line").where(F.col("reason").isNotNull())
+
+
+def quarantine_bad_lines(parsed: DataFrame) -> DataFrame:
+    """Candidate lines that cannot be used as events, with the reason; 'bad_number' lines are still ingested."""
+    return quarantine_rows(parsed).dropDuplicates(LINE_KEY)
+
+
+def routed_rows(lines: DataFrame) -> DataFrame:
+    """Every line of a log file as one row: its kind, quarantine reason and typed event columns.
+
+    The typed columns are structs that are null unless the line was routed
+    to that table; the row is what a streaming ingest appends, and the three
+    tables are projections of it.
+    """
+    parsed = parse_lines(lines, include_skipped=True)
+    reason = quarantine_reason()
+    slow_cols = slow_query_columns()
+    return parsed.select(
+        *LINE_KEY,
+        "kind",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        F.when(F.col("kind") == "slow", F.struct(*slow_cols)).alias("slow_raw"),
+        F.when(F.col("kind") == "connection", F.struct(*connection_columns())).alias("connection"),
+        F.when(F.col("kind") == "auth", F.struct(*authentication_columns())).alias("auth"),
+    ).withColumn(
+        "slow",
+        F.when(
+            F.col("slow_raw").isNotNull(),
+            F.col("slow_raw").withField(
+                "query_hash",
+                F.coalesce(
+                    F.col("slow_raw.server_hash"),
+                    synthetic_hash("slow_raw.database", "slow_raw.collection", "slow_raw.query_text"),
+                ),
+            ),
+        ),
+    ).drop("slow_raw")
 
 
 def line_kinds(lines: DataFrame) -> DataFrame:

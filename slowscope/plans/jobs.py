@@ -66,3 +66,40 @@ def merge_reingested_files(spark: SparkSession, dataset_dir: str, out_dir: str |
     target = out_dir or I.new_dataset_dir(spark)
     I.ingest(spark, T.log_lines(spark, dataset_dir), target, base_dir=dataset_dir)
     return I.merged_file_counts(spark, target)
+
+
+def _line_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The dataset's log lines read as a file stream (each new file is new input)."""
+    from slowscope.schemas import LOG_LINES
+
+    path = T.table_path(spark, dataset_dir, "log_lines")
+    if path is None:
+        raise FileNotFoundError(f"no log_lines table in {dataset_dir}")
+    reader = spark.readStream.schema(LOG_LINES).option("maxFilesPerTrigger", 1)
+    if path.endswith(".parquet"):
+        # A table stored as one file: stream its folder, restricted to that file name.
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def tail_server_logs(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the log lines into routed event tables until all input is read; report per file."""
+    from slowscope.session import new_output_path
+    from slowscope.streaming import tail
+
+    out = out_dir or new_output_path(spark, "tail")
+    query = tail.start_tail(_line_stream(spark, dataset_dir), out, f"{out}/_checkpoint", available_now=True)
+    query.awaitTermination()
+    return tail.tail_report(spark, out, T.source_files(spark, dataset_dir))
+
+
+def streaming_namespace_buckets(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the log lines through the five-minute namespace buckets; return the final windows."""
+    from slowscope.session import new_output_path
+    from slowscope.streaming import buckets
+
+    out = out_dir or new_output_path(spark, "namespace_buckets")
+    query = buckets.start_namespace_buckets(_line_stream(spark, dataset_dir), f"{out}/updates", f"{out}/_checkpoint", available_now=True)
+    query.awaitTermination()
+    return buckets.namespace_buckets(spark, f"{out}/updates")

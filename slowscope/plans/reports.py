@@ -441,3 +441,45 @@ def export_index_advice(spark: SparkSession, dataset_dir: str, out_dir: str | No
     )
     params = {"time_filter": "ts_epoch > 0", "exclude_system": True}
     return write_export(spark, sugg.unionByName(reviews), _out(spark, out_dir, "export_index_advice"), params, single_file=False)
+
+
+# --- raw log search ------------------------------------------------------------------
+
+def default_conditions():
+    """Slow-query lines planned as full scans, outside the access-control component."""
+    from slowscope.operators.search import Condition
+
+    return [
+        Condition(value="slow query"),
+        Condition(value="COLLSCAN", field="attr.planSummary", case_sensitive=True),
+        Condition(value="ACCESS", field="c", case_sensitive=True, negate=True),
+    ]
+
+
+def raw_log_search(spark: SparkSession, dataset_dir: str, text: str | None = "collscan", regex: str | None = None, **params) -> DataFrame:
+    from slowscope.operators import search
+
+    return search.raw_log_search(T.log_lines(spark, dataset_dir), text=text, regex=regex, **params)
+
+
+def multi_condition_log_search(spark: SparkSession, dataset_dir: str, conditions=None, start_ts=None, end_ts=None, limit: int = 100) -> DataFrame:
+    from slowscope.operators import search
+
+    conds = conditions if conditions is not None else default_conditions()
+    return search.multi_condition_log_search(T.log_lines(spark, dataset_dir), conds, start_ts, end_ts, limit)
+
+
+def export_log_search(spark: SparkSession, dataset_dir: str, conditions=None, start_ts=None, end_ts=None, limit: int = 5000, out_dir: str | None = None) -> DataFrame:
+    """Multi-condition search written as JSON with its conditions, returned count and truncation flag."""
+    from pyspark.sql import functions as F
+
+    from slowscope.operators import search
+    from slowscope.plans.exports import write_export
+
+    conds = conditions if conditions is not None else default_conditions()
+    lines = T.log_lines(spark, dataset_dir)
+    capped = search.clamp_limit(limit)
+    rows = search.multi_condition_log_search(lines, conds, start_ts, end_ts, capped)
+    total = search.multi_condition_matches(lines, conds, start_ts, end_ts).agg(F.count(F.lit(1)).alias("total_matched"))
+    params = {"conditions": conds, "start_ts": start_ts, "end_ts": end_ts, "requested_limit": limit, "limit": capped}
+    return write_export(spark, rows, _out(spark, out_dir, "export_log_search"), params, total, capped)
