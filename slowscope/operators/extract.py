@@ -149,13 +149,13 @@ SLOW_COLUMNS = [
 ]
 
 
-def slow_query_rows(parsed: DataFrame) -> DataFrame:
-    """Typed slow-query rows of the lines routed 'slow' (no de-duplication)."""
-    rows = parsed.where(F.col("kind") == "slow").select(*LINE_KEY, *slow_query_columns())
+def slow_query_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed slow-query rows of the lines routed 'slow' (no de-duplication); ``carry`` columns pass through."""
+    rows = parsed.where(F.col("kind") == "slow").select(*LINE_KEY, *carry, *slow_query_columns())
     rows = rows.withColumn(
         "query_hash", F.coalesce(F.col("server_hash"), synthetic_hash("database", "collection", "query_text"))
     )
-    return rows.select(*SLOW_COLUMNS)
+    return rows.select(*SLOW_COLUMNS, *carry)
 
 
 def extract_slow_queries(parsed: DataFrame) -> DataFrame:
@@ -222,9 +222,9 @@ def connection_columns() -> list[Column]:
     ]
 
 
-def connection_rows(parsed: DataFrame) -> DataFrame:
+def connection_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Connection event rows of the lines routed 'connection' (no de-duplication)."""
-    return parsed.where(F.col("kind") == "connection").select(*LINE_KEY, *connection_columns()).select(*CONNECTION_COLUMNS)
+    return parsed.where(F.col("kind") == "connection").select(*LINE_KEY, *carry, *connection_columns()).select(*CONNECTION_COLUMNS, *carry)
 
 
 AUTH_COLUMNS = [
@@ -268,9 +268,9 @@ def authentication_columns() -> list[Column]:
     ]
 
 
-def authentication_rows(parsed: DataFrame) -> DataFrame:
+def authentication_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Authentication rows of the lines routed 'auth' (no de-duplication)."""
-    return parsed.where(F.col("kind") == "auth").select(*LINE_KEY, *authentication_columns()).select(*AUTH_COLUMNS)
+    return parsed.where(F.col("kind") == "auth").select(*LINE_KEY, *carry, *authentication_columns()).select(*AUTH_COLUMNS, *carry)
 
 
 MEASURE_ATTRS = ("durationMillis", "docsExamined", "nReturned", "docsReturned", "keysExamined")

@@ -40,19 +40,17 @@ def work_dir(spark: SparkSession) -> str:
     no such setting gets a fresh private folder, which is then registered as
     the session's checkpoint folder so later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    configured = jdir.get() if jdir.isDefined() else sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="slowscope-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(local)
+    jdir = sc._jsc.sc().getCheckpointDir()
+    return jdir.get().rstrip("/") if jdir.isDefined() else local
 
 
 def new_output_path(spark: SparkSession, kind: str) -> str:

@@ -58,9 +58,22 @@ def source_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return read_table(spark, dataset_dir, "source_files")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    Raw lines and snapshot bodies are parsed row by row; a small input that
+    arrives as a single split would otherwise run on one core. Large inputs
+    already have many splits and are left as they are (no shuffle).
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def log_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return read_table(spark, dataset_dir, "log_lines")
+    return spread(read_table(spark, dataset_dir, "log_lines"))
 
 
 def currentop_snapshots(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return read_table(spark, dataset_dir, "currentop_snapshots")
+    return spread(read_table(spark, dataset_dir, "currentop_snapshots"))

@@ -12,10 +12,8 @@ def spark():
     from slowscope.session import build_session
 
     session = build_session("local[4]", app_name="slowscope-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="slowscope-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slowscope-test-"))
     yield session
 
 
