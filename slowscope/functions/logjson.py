@@ -75,8 +75,8 @@ def present(c: Column) -> Column:
 
 def date_text(t_text: Column) -> Column:
     """t.$date when t is an object and $date a non-empty value, else null."""
-    inner = F.from_json(t_text, "struct<`$date`: string>")
-    return F.when(is_object_text(t_text), nonblank(inner.getField("$date")))
+    inner = F.from_json(t_text, "struct<`$date`: string>").getField("$date")
+    return F.when(is_object_text(t_text), F.when(inner != "", inner))
 
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"

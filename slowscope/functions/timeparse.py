@@ -47,3 +47,42 @@ def parse_epoch_or_null(raw: Column) -> Column:
     """Whole epoch seconds of an ISO time, null when absent or unparsable."""
     _, epoch, valid = parse_log_time_parts(raw)
     return F.when(valid, epoch)
+
+
+def with_log_time(df, raw_col: str, text_col: str = "timestamp", epoch_col: str = "ts_epoch"):
+    """Add (timestamp text, ts_epoch) for the ISO time in ``raw_col``, each regex evaluated once.
+
+    The pieces are computed as helper columns in one projection and combined
+    in the next, so the parse is not repeated for every place a piece is used.
+    """
+    s = F.trim(F.col(raw_col))
+    df = df.select(
+        "*",
+        s.rlike(ISO_PATTERN).alias("_t_ok"),
+        F.regexp_extract(s, ISO_PATTERN, 1).alias("_t_day"),
+        F.regexp_extract(s, ISO_PATTERN, 2).alias("_t_clock"),
+        F.rpad(F.regexp_extract(s, ISO_PATTERN, 3), 6, "0").alias("_t_frac"),
+        F.regexp_extract(s, ISO_PATTERN, 4).alias("_t_off_raw"),
+    )
+    off_raw = F.col("_t_off_raw")
+    off = (
+        F.when(off_raw == "", F.lit(""))
+        .when(off_raw == "Z", F.lit("+00:00"))
+        .when(F.length(off_raw) == 5, F.concat(F.substring(off_raw, 1, 3), F.lit(":"), F.substring(off_raw, 4, 2)))
+        .otherwise(off_raw)
+    )
+    df = df.withColumn("_t_off", off)
+    parse_text = F.concat(
+        F.col("_t_day"), F.lit("T"), F.col("_t_clock"), F.lit("."), F.col("_t_frac"),
+        F.when(F.col("_t_off") == "", F.lit("+00:00")).otherwise(F.col("_t_off")),
+    )
+    df = df.withColumn(
+        "_t_instant", F.when(F.col("_t_ok"), F.try_to_timestamp(parse_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    )
+    valid = F.col("_t_instant").isNotNull()
+    frac_text = F.when(F.col("_t_frac") == "000000", F.lit("")).otherwise(F.concat(F.lit("."), F.col("_t_frac")))
+    text = F.when(valid, F.concat(F.col("_t_day"), F.lit("T"), F.col("_t_clock"), frac_text, F.col("_t_off"))).otherwise(F.col(raw_col))
+    epoch = F.when(valid, F.unix_seconds("_t_instant")).otherwise(F.lit(0).cast("bigint"))
+    return df.withColumn(text_col, text).withColumn(epoch_col, epoch).drop(
+        "_t_ok", "_t_day", "_t_clock", "_t_frac", "_t_off_raw", "_t_off", "_t_instant"
+    )

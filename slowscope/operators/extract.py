@@ -31,7 +31,8 @@ from slowscope.functions.logjson import (
     present,
     trimmed_line,
 )
-from slowscope.functions.timeparse import parse_log_time
+from slowscope.functions.command import as_map
+from slowscope.functions.timeparse import with_log_time
 
 # File names that mark server logs: '.log', '.logs', '.json' or '.txt' followed by
 # the end of the name, '-', '_' or '.' (rotated names such as 'a.log.1' count).
@@ -67,39 +68,39 @@ def parse_lines(lines: DataFrame, include_skipped: bool = False) -> DataFrame:
     are kept too, as kind 'skipped'.
 
     Columns: file_name, line_number, line, ctx, msg, c, attr (struct), date, kind, reason.
+    The parse is staged over three projections so each JSON document is read once.
     """
-    env = envelope("line")
     keep = is_log_file("file_name") if include_skipped else is_log_file("file_name") & is_candidate("line")
-    parsed = lines.where(keep).select(
-        "file_name", "line_number", "line", is_candidate("line").alias("candidate"), F.when(is_candidate("line"), env).alias("env")
-    )
+    step1 = lines.where(keep).select(
+        "file_name", "line_number", "line", is_candidate("line").alias("candidate")
+    ).withColumn("env", F.when(F.col("candidate"), envelope("line")))
     bad_json = F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull()
-    date = date_text(F.col("env.t"))
-    msg = F.lower(F.col("env.msg"))
+    step2 = step1.select(
+        "file_name", "line_number", "line", "candidate",
+        (F.col("candidate") & bad_json).alias("bad_json"),
+        F.when(~bad_json, F.col("env.ctx")).alias("ctx"),
+        F.when(~bad_json, F.col("env.msg")).alias("msg"),
+        F.when(~bad_json, F.col("env.c")).alias("c"),
+        F.when(~bad_json, attributes(F.col("env.attr"))).alias("attr"),
+        F.when(~bad_json, date_text(F.col("env.t"))).alias("date"),
+    )
+    msg = F.lower(F.col("msg"))
     is_auth_phrase = F.lit(False)
     for phrase in AUTH_SUCCESS_PHRASES + AUTH_FAILURE_PHRASES:
         is_auth_phrase = is_auth_phrase | F.coalesce(msg.contains(phrase), F.lit(False))
+    date = F.col("date")
     kind = (
         F.when(~F.col("candidate"), F.lit("skipped"))
-        .when(bad_json, F.lit("rejected"))
+        .when(F.col("bad_json"), F.lit("rejected"))
         .when(date.isNull(), F.lit("rejected"))
         .when(F.coalesce(msg.contains("slow query"), F.lit(False)), F.lit("slow"))
         .when(F.coalesce(msg.contains("connection accepted") | msg.contains("connection ended"), F.lit(False)), F.lit("connection"))
-        .when(F.coalesce(F.col("env.c") == "ACCESS", F.lit(False)) & is_auth_phrase, F.lit("auth"))
+        .when(F.coalesce(F.col("c") == "ACCESS", F.lit(False)) & is_auth_phrase, F.lit("auth"))
         .otherwise(F.lit("other"))
     )
-    reason = F.when(~F.col("candidate"), F.lit(None)).when(bad_json, F.lit("bad_json")).when(date.isNull(), F.lit("no_time"))
-    return parsed.select(
-        "file_name",
-        "line_number",
-        "line",
-        F.when(~bad_json, F.col("env.ctx")).alias("ctx"),
-        F.when(~bad_json, F.col("env.msg")).alias("msg"),
-        F.when(~bad_json, F.col("env.c")).alias("c"),
-        F.when(~bad_json, attributes(F.col("env.attr"))).alias("attr"),
-        F.when(~bad_json, date).alias("date"),
-        kind.alias("kind"),
-        reason.alias("reason"),
+    reason = F.when(~F.col("candidate"), F.lit(None)).when(F.col("bad_json"), F.lit("bad_json")).when(date.isNull(), F.lit("no_time"))
+    return step2.select(
+        "file_name", "line_number", "line", "ctx", "msg", "c", "attr", "date", kind.alias("kind"), reason.alias("reason")
     )
 
 
@@ -112,9 +113,16 @@ def _command_text() -> Column:
     return F.coalesce(present(_a("command")), present(_a("commandBody")))
 
 
+def prepare(parsed: DataFrame) -> DataFrame:
+    """Add the pieces several typed columns share, each computed once per row:
+    the normalised time, the command text and its top-level map."""
+    df = with_log_time(parsed, "date")
+    df = df.withColumn("_cmd", F.when(F.col("kind") == "slow", _command_text()))
+    return df.withColumn("_cmd_map", as_map(F.col("_cmd")))
+
+
 def _time_columns() -> list[Column]:
-    text, epoch = parse_log_time(F.col("date"))
-    return [text.alias("timestamp"), epoch.alias("ts_epoch")]
+    return [F.col("timestamp"), F.col("ts_epoch")]
 
 
 def slow_query_columns() -> list[Column]:
@@ -122,7 +130,7 @@ def slow_query_columns() -> list[Column]:
     ns = nonblank(_a("ns"))
     database = F.coalesce(nonblank(_a("db")), F.when(ns.isNotNull(), F.substring_index(ns, ".", 1)), F.lit("unknown"))
     collection = F.coalesce(nonblank(_a("collection")), F.when(ns.isNotNull(), F.substring_index(ns, ".", -1)), F.lit("unknown"))
-    cmd = _command_text()
+    cmd = F.col("_cmd")
     returned = F.when(present(_a("nReturned")).isNotNull(), int_or_zero(_a("nReturned"))).otherwise(int_or_zero(_a("docsReturned")))
     return [
         *_time_columns(),
@@ -136,7 +144,7 @@ def slow_query_columns() -> list[Column]:
         F.coalesce(ns, F.concat(database, F.lit("."), collection)).alias("namespace"),
         F.coalesce(_a("planSummary"), F.lit("None")).alias("plan_summary"),
         F.coalesce(cmd, F.lit("{}")).alias("query_text"),
-        infer_operation(_a("commandName"), cmd, _a("planSummary")).alias("operation"),
+        infer_operation(_a("commandName"), F.col("_cmd_map"), _a("planSummary")).alias("operation"),
         first_nonblank(_a("connectionId"), _a("connId"), F.col("ctx")).alias("connection_id"),
         first_nonblank(_a("appName"), _a("user")).alias("username"),
     ]
@@ -151,33 +159,53 @@ SLOW_COLUMNS = [
 
 def slow_query_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed slow-query rows of the lines routed 'slow' (no de-duplication); ``carry`` columns pass through."""
-    rows = parsed.where(F.col("kind") == "slow").select(*LINE_KEY, *carry, *slow_query_columns())
+    rows = prepare(parsed.where(F.col("kind") == "slow")).select(*LINE_KEY, *carry, *slow_query_columns())
     rows = rows.withColumn(
         "query_hash", F.coalesce(F.col("server_hash"), synthetic_hash("database", "collection", "query_text"))
     )
     return rows.select(*SLOW_COLUMNS, *carry)
 
 
+def _distinct_of_kind(parsed: DataFrame, kind: str, columns: list[Column], names: list[str]) -> DataFrame:
+    """Typed rows of one kind, one per distinct line, from unstaged parsed lines.
+
+    The kind test comes after the de-duplicating shuffle on purpose: a filter on
+    the derived ``kind`` placed earlier would be pushed below the parse and
+    inline the JSON parse into the filter. Rows of other kinds carry a null
+    struct, so the shuffle stays narrow for them.
+    """
+    typed = prepare(parsed).select(
+        *LINE_KEY, "kind", F.when(F.col("kind") == kind, F.struct(*columns)).alias("_row")
+    )
+    return typed.dropDuplicates(LINE_KEY).where(F.col("kind") == kind).select(*LINE_KEY, *[F.col(f"_row.{n}") for n in names])
+
+
+def _slow_columns_with_hash() -> list[Column]:
+    cols = slow_query_columns()
+    server = nonblank(_a("queryHash"))
+    return cols + [server.alias("_server_hash")]
+
+
 def extract_slow_queries(parsed: DataFrame) -> DataFrame:
     """One typed slow-query row per distinct routed line."""
-    return slow_query_rows(parsed).dropDuplicates(LINE_KEY)
+    names = [c for c in SLOW_COLUMNS if c not in LINE_KEY and c != "query_hash"]
+    rows = _distinct_of_kind(parsed, "slow", slow_query_columns(), names + ["server_hash"])
+    return rows.withColumn(
+        "query_hash", F.coalesce(F.col("server_hash"), synthetic_hash("database", "collection", "query_text"))
+    ).select(*SLOW_COLUMNS)
 
 
 def operation_of_command(parsed: DataFrame) -> DataFrame:
-    cmd = _command_text()
-    return (
-        parsed.where(F.col("kind") == "slow")
-        .select(*LINE_KEY, infer_operation(_a("commandName"), cmd, _a("planSummary")).alias("operation"))
-        .dropDuplicates(LINE_KEY)
-    )
+    op = infer_operation(_a("commandName"), F.col("_cmd_map"), _a("planSummary")).alias("operation")
+    return _distinct_of_kind(parsed, "slow", [op], ["operation"])
 
 
 def fingerprint_slow_queries(parsed: DataFrame) -> DataFrame:
     """Synthetic hash of every slow line without a server query hash, with the namespace it hashes."""
-    rows = parsed.where((F.col("kind") == "slow") & nonblank(_a("queryHash")).isNull()).select(
-        *LINE_KEY, *slow_query_columns()
-    )
-    return rows.dropDuplicates(LINE_KEY).select(
+    cols = slow_query_columns()
+    names = ["namespace", "database", "collection", "operation", "query_text", "server_hash"]
+    rows = _distinct_of_kind(parsed, "slow", cols, names).where(F.col("server_hash").isNull())
+    return rows.select(
         *LINE_KEY,
         "namespace",
         "operation",
@@ -203,7 +231,8 @@ CONNECTION_COLUMNS = [
 
 def extract_connections(parsed: DataFrame) -> DataFrame:
     """One connection event row per distinct line routed 'connection'."""
-    return connection_rows(parsed).dropDuplicates(LINE_KEY)
+    names = [c for c in CONNECTION_COLUMNS if c not in LINE_KEY]
+    return _distinct_of_kind(parsed, "connection", connection_columns(), names)
 
 
 def connection_columns() -> list[Column]:
@@ -224,7 +253,8 @@ def connection_columns() -> list[Column]:
 
 def connection_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Connection event rows of the lines routed 'connection' (no de-duplication)."""
-    return parsed.where(F.col("kind") == "connection").select(*LINE_KEY, *carry, *connection_columns()).select(*CONNECTION_COLUMNS, *carry)
+    rows = prepare(parsed.where(F.col("kind") == "connection"))
+    return rows.select(*LINE_KEY, *carry, *connection_columns()).select(*CONNECTION_COLUMNS, *carry)
 
 
 AUTH_COLUMNS = [
@@ -235,7 +265,8 @@ AUTH_COLUMNS = [
 
 def extract_authentications(parsed: DataFrame) -> DataFrame:
     """One authentication row per distinct line routed 'auth'."""
-    return authentication_rows(parsed).dropDuplicates(LINE_KEY)
+    names = [c for c in AUTH_COLUMNS if c not in LINE_KEY]
+    return _distinct_of_kind(parsed, "auth", authentication_columns(), names)
 
 
 def authentication_columns() -> list[Column]:
@@ -270,7 +301,8 @@ def authentication_columns() -> list[Column]:
 
 def authentication_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Authentication rows of the lines routed 'auth' (no de-duplication)."""
-    return parsed.where(F.col("kind") == "auth").select(*LINE_KEY, *carry, *authentication_columns()).select(*AUTH_COLUMNS, *carry)
+    rows = prepare(parsed.where(F.col("kind") == "auth"))
+    return rows.select(*LINE_KEY, *carry, *authentication_columns()).select(*AUTH_COLUMNS, *carry)
 
 
 MEASURE_ATTRS = ("durationMillis", "docsExamined", "nReturned", "docsReturned", "keysExamined")
@@ -284,13 +316,19 @@ def quarantine_reason() -> Column:
     return F.coalesce(F.col("reason"), F.when((F.col("kind") == "slow") & bad_number, F.lit("bad_number")))
 
 
-def quarantine_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.select(*LINE_KEY, quarantine_reason().alias("reason"), "line").where(F.col("reason").isNotNull())
+def quarantine_rows(staged: DataFrame) -> DataFrame:
+    """Quarantined lines of staged (already distinct) parsed lines."""
+    return staged.select(*LINE_KEY, quarantine_reason().alias("reason"), "line").where(F.col("reason").isNotNull())
 
 
 def quarantine_bad_lines(parsed: DataFrame) -> DataFrame:
-    """Candidate lines that cannot be used as events, with the reason; 'bad_number' lines are still ingested."""
-    return quarantine_rows(parsed).dropDuplicates(LINE_KEY)
+    """Candidate lines that cannot be used as events, with the reason; 'bad_number' lines are still ingested.
+
+    The raw text travels through the de-duplicating shuffle only for quarantined lines.
+    """
+    reason = quarantine_reason()
+    rows = parsed.select(*LINE_KEY, reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line"))
+    return rows.dropDuplicates(LINE_KEY).where(F.col("reason").isNotNull())
 
 
 def routed_rows(lines: DataFrame) -> DataFrame:
@@ -300,7 +338,7 @@ def routed_rows(lines: DataFrame) -> DataFrame:
     to that table; the row is what a streaming ingest appends, and the three
     tables are projections of it.
     """
-    parsed = parse_lines(lines, include_skipped=True)
+    parsed = prepare(parse_lines(lines, include_skipped=True))
     reason = quarantine_reason()
     slow_cols = slow_query_columns()
     return parsed.select(

@@ -95,11 +95,16 @@ def tail_server_logs(spark: SparkSession, dataset_dir: str, out_dir: str | None
 
 
 def streaming_namespace_buckets(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the log lines through the five-minute namespace buckets; return the final windows."""
+    """Stream the log lines through the ingest hop and then the five-minute namespace buckets;
+    return the final windows."""
     from slowscope.session import new_output_path
-    from slowscope.streaming import buckets
+    from slowscope.streaming import buckets, tail
 
     out = out_dir or new_output_path(spark, "namespace_buckets")
-    query = buckets.start_namespace_buckets(_line_stream(spark, dataset_dir), f"{out}/updates", f"{out}/_checkpoint", available_now=True)
+    ingest = tail.start_tail(_line_stream(spark, dataset_dir), f"{out}/tail", f"{out}/_checkpoint_tail", available_now=True)
+    ingest.awaitTermination()
+    schema = tail.routed_events(spark, f"{out}/tail").schema
+    events = buckets.routed_event_stream(spark, f"{out}/tail", schema)
+    query = buckets.start_namespace_buckets(events, f"{out}/updates", f"{out}/_checkpoint_buckets", available_now=True)
     query.awaitTermination()
     return buckets.namespace_buckets(spark, f"{out}/updates")

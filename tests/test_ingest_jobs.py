@@ -110,7 +110,9 @@ def test_streaming_buckets_match_batch(spark):
     lines = make_lines(spark, FILES)
     lines.coalesce(1).write.parquet(f"{work}/landing/p0")
     stream = spark.readStream.schema(LOG_LINES).option("recursiveFileLookup", "true").parquet(f"{work}/landing")
-    q = buckets.start_namespace_buckets(stream, f"{work}/updates", f"{work}/ckpt", available_now=True)
+    tail.start_tail(stream, f"{work}/tail", f"{work}/ckpt_tail", available_now=True).awaitTermination()
+    events = buckets.routed_event_stream(spark, f"{work}/tail", tail.routed_events(spark, f"{work}/tail").schema)
+    q = buckets.start_namespace_buckets(events, f"{work}/updates", f"{work}/ckpt", available_now=True)
     q.awaitTermination()
     got = {(r["namespace"], r["window_start"]): (r["executions"], r["total_duration_ms"], r["max_duration_ms"]) for r in buckets.namespace_buckets(spark, f"{work}/updates").collect()}
     assert sum(v[0] for v in got.values()) == 3
