@@ -39,14 +39,17 @@ def _text_match(text: Column, value: str, regex: bool, case_sensitive: bool) ->
     return F.coalesce(F.lower(text).contains(value.lower()), F.lit(False))
 
 
-def candidate_lines(lines: DataFrame) -> DataFrame:
-    """Distinct (file_name, line_number) whose trimmed text starts with '{', with the parsed envelope."""
+def candidate_lines(lines: DataFrame, match: Column | None = None) -> DataFrame:
+    """Distinct (file_name, line_number) whose trimmed text ``raw`` starts with '{' and satisfies ``match``.
+
+    The text predicate runs before the de-duplicating shuffle, so only matching
+    lines are shuffled.
+    """
     raw = trimmed_line("line")
-    return (
-        lines.select("file_name", "line_number", raw.alias("raw"))
-        .where(F.col("raw").startswith("{"))
-        .dropDuplicates(["file_name", "line_number"])
-    )
+    rows = lines.select("file_name", "line_number", raw.alias("raw")).where(F.col("raw").startswith("{"))
+    if match is not None:
+        rows = rows.where(match)
+    return rows.dropDuplicates(["file_name", "line_number"])
 
 
 def _parsed(df: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def raw_log_search(
     if regex is None and not text:
         raise ValueError("give text or regex")
     match = _text_match(F.col("raw"), regex if regex is not None else text, regex is not None, case_sensitive)
-    found = _parsed(candidate_lines(lines).where(match)).where(F.col("is_object") & _bounds(start_ts, end_ts, True))
+    found = _parsed(candidate_lines(lines, match)).where(F.col("is_object") & _bounds(start_ts, end_ts, True))
     return (
         found.orderBy("file_name", "line_number")
         .limit(limit)
@@ -140,7 +143,7 @@ def multi_condition_matches(
         if col is not None:
             pred = pred & col
     bounded = start_ts is not None or end_ts is not None
-    found = _parsed(candidate_lines(lines).where(pred)).where(F.col("is_object"))
+    found = _parsed(candidate_lines(lines, pred)).where(F.col("is_object"))
     if bounded:
         found = found.where(F.col("ts_epoch").isNotNull() & _bounds(start_ts, end_ts, False))
     return found
