@@ -15,6 +15,21 @@ from slowscope.functions.common import all_of
 from slowscope.schemas import SYSTEM_DATABASES, SYSTEM_USERS
 
 
+def _with_day_bounds(df, cond: Column, start_ts: int | None, end_ts: int | None):
+    """Apply ``cond``, plus an event_date range when the table is partitioned by event date.
+
+    The day range is implied by the epoch bounds (event_date is the UTC day of
+    ts_epoch), so it changes no result; it lets Parquet skip whole partitions.
+    """
+    out = df.where(cond)
+    if "event_date" in df.columns:
+        if start_ts is not None:
+            out = out.where(F.col("event_date") >= F.date_from_unix_date(F.lit(int(start_ts) // 86400)))
+        if end_ts is not None:
+            out = out.where(F.col("event_date") <= F.date_from_unix_date(F.lit(int(end_ts) // 86400)))
+    return out
+
+
 def _unset(value) -> bool:
     return value is None or (isinstance(value, str) and value.strip() == "")
 
@@ -55,6 +70,10 @@ class SlowQueryFilter:
             conds.append(F.col("ts_epoch") <= F.lit(int(self.end_ts)))
         return all_of(conds)
 
+    def apply(self, df):
+        """Rows of ``df`` that pass, with event-date partition pruning where possible."""
+        return _with_day_bounds(df, self.column(), self.start_ts, self.end_ts)
+
 
 def timed_rows() -> Column:
     """Rows with a usable event time."""
@@ -108,6 +127,10 @@ class AuthFilter:
             conds.append(F.col("ts_epoch") <= F.lit(int(self.end_ts)))
         return all_of(conds)
 
+    def apply(self, df):
+        """Rows of ``df`` that pass, with event-date partition pruning where possible."""
+        return _with_day_bounds(df, self.column(), self.start_ts, self.end_ts)
+
 
 @dataclass(frozen=True)
 class ConnectionFilter:
@@ -126,3 +149,7 @@ class ConnectionFilter:
         if self.app_name is not None:
             conds.append(F.col("app_name") == F.lit(self.app_name))
         return all_of(conds)
+
+    def apply(self, df):
+        """Rows of ``df`` that pass, with event-date partition pruning where possible."""
+        return _with_day_bounds(df, self.column(), self.start_ts, self.end_ts)

@@ -38,7 +38,7 @@ def pattern_key() -> Column:
 
 def pattern_rows(slow: DataFrame, flt: SlowQueryFilter | None = None) -> DataFrame:
     """Timed, filtered, normalised rows (the input of every pattern report)."""
-    return normalise(slow.where(timed_rows() & (flt or SlowQueryFilter()).column()))
+    return normalise((flt or SlowQueryFilter()).apply(slow.where(timed_rows())))
 
 
 def _max_by_nonnull(value: str, order: Column) -> Column:

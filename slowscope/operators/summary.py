@@ -20,7 +20,7 @@ from slowscope.functions.filters import SlowQueryFilter
 
 
 def _filtered(slow: DataFrame, flt: SlowQueryFilter | None) -> DataFrame:
-    return slow.where((flt or SlowQueryFilter()).column())
+    return (flt or SlowQueryFilter()).apply(slow)
 
 
 def namespace_summary(slow: DataFrame, flt: SlowQueryFilter | None = None, limit: int = 50) -> DataFrame:

@@ -32,7 +32,7 @@ def trend_key(grouping: str) -> Column:
 def trend_rows(slow: DataFrame, grouping: str = "pattern_key", flt: SlowQueryFilter | None = None) -> DataFrame:
     """Filtered ('all' or blank meaning unset), normalised rows with their group key."""
     flt = (flt or SlowQueryFilter()).without_all()
-    return normalise(slow.where(flt.column())).withColumn("group_key", trend_key(grouping))
+    return normalise(flt.apply(slow)).withColumn("group_key", trend_key(grouping))
 
 
 def query_trend_patterns(

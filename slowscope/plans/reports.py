@@ -373,7 +373,7 @@ def export_slow_queries(spark: SparkSession, dataset_dir: str, flt: SlowQueryFil
     slow = T.slow_queries(spark, dataset_dir)
     capped = max(1, min(int(limit), listings.EXPORT_CAP))
     rows = listings.export_slow_query_rows(slow, flt, capped)
-    total = slow.where((flt or SlowQueryFilter()).column()).agg(F.count(F.lit(1)).alias("total_matched"))
+    total = (flt or SlowQueryFilter()).apply(slow).agg(F.count(F.lit(1)).alias("total_matched"))
     return write_export(spark, rows, _out(spark, out_dir, "export_slow_queries"), {"filters": flt or SlowQueryFilter(), "limit": capped}, total, capped)
 
 
