@@ -107,22 +107,25 @@ class Condition:
     negate: bool = False
 
 
-def _field_value(path: str) -> Column:
-    """String value at a dotted path of the line; objects, arrays, numbers and flags read as missing."""
+def _field_value(path: str, variant: Column) -> Column:
+    """String value at a dotted path of the line; objects, arrays, numbers and flags read as missing.
+
+    ``variant`` is the line parsed once; a line the variant parser rejects
+    (duplicate keys) falls back to a path lookup on the text.
+    """
     parts = [p for p in path.split(".") if p]
     json_path = "$" + "".join("['" + p.replace("'", "\\'") + "']" for p in parts)
-    text = F.get_json_object(F.col("raw"), json_path)
-    variant = F.try_parse_json(F.col("raw"))
     typed = F.try_variant_get(variant, json_path, "variant")
-    is_string = F.schema_of_variant(typed) == "STRING"
-    heuristic = ~text.startswith("{") & ~text.startswith("[")
-    return F.when(F.when(variant.isNotNull(), is_string).otherwise(heuristic), text)
+    from_variant = F.when(F.schema_of_variant(typed) == "STRING", F.try_variant_get(variant, json_path, "string"))
+    text = F.get_json_object(F.col("raw"), json_path)
+    fallback = F.when(~text.startswith("{") & ~text.startswith("["), text)
+    return F.when(variant.isNotNull(), from_variant).otherwise(fallback)
 
 
-def condition_column(cond: Condition) -> Column | None:
+def condition_column(cond: Condition, variant: Column | None = None) -> Column | None:
     if cond.value is None or cond.value == "":
         return None
-    target = F.col("raw") if not cond.field else _field_value(cond.field)
+    target = F.col("raw") if not cond.field else _field_value(cond.field, variant)
     matched = _text_match(target, cond.value, cond.regex, cond.case_sensitive)
     if cond.field:
         matched = F.coalesce(target.isNotNull() & matched, F.lit(False))
@@ -137,11 +140,19 @@ def multi_condition_matches(
     lines: DataFrame, conditions: list[Condition], start_ts: int | None = None, end_ts: int | None = None
 ) -> DataFrame:
     """All candidate lines that satisfy every condition and the time bounds."""
-    pred = F.lit(True)
-    for c in conditions:
-        col = condition_column(c)
-        if col is not None:
-            pred = pred & col
+    def all_hold(variant: Column | None) -> Column:
+        pred = F.lit(True)
+        for c in conditions:
+            col = condition_column(c, variant)
+            if col is not None:
+                pred = pred & col
+        return pred
+
+    if any(c.field for c in conditions):
+        # Parse each line once and test every field condition against that parse.
+        pred = F.transform(F.array(F.try_parse_json(F.col("raw"))), all_hold).getItem(0)
+    else:
+        pred = all_hold(None)
     bounded = start_ts is not None or end_ts is not None
     found = _parsed(candidate_lines(lines, pred)).where(F.col("is_object"))
     if bounded:

@@ -58,17 +58,30 @@ def source_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return read_table(spark, dataset_dir, "source_files")
 
 
+# Largest input (by the plan's size estimate) that ``spread`` copies into more partitions.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
     Raw lines and snapshot bodies are parsed row by row; a small input that
-    arrives as a single split would otherwise run on one core. Large inputs
-    already have many splits and are left as they are (no shuffle).
+    arrives as fewer splits than cores (one Parquet row group, say) would
+    otherwise run on a few cores. Only inputs under SPREAD_MAX_BYTES are
+    touched: they are redistributed and the copy is persisted, so filters
+    that parse JSON stay on the spread copy instead of being pushed into the
+    single-task scan. Large inputs already have many splits and are returned
+    unchanged (no shuffle, no cache).
     """
+    from pyspark import StorageLevel
+
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    return df.repartition(want)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def log_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:
