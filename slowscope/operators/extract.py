@@ -118,6 +118,7 @@ def prepare(parsed: DataFrame) -> DataFrame:
     the normalised time, the command text and its top-level map."""
     df = with_log_time(parsed, "date")
     df = df.withColumn("_cmd", F.when(F.col("kind") == "slow", _command_text()))
+    df = df.withColumn("_remote", F.when(F.col("kind").isin("connection", "auth"), _remote_text()))
     return df.withColumn("_cmd_map", as_map(F.col("_cmd")))
 
 
@@ -237,7 +238,7 @@ def extract_connections(parsed: DataFrame) -> DataFrame:
 
 def connection_columns() -> list[Column]:
     """Typed connection columns of a parsed line routed 'connection'."""
-    address, port = split_remote(_remote_text())
+    address, port = split_remote(F.col("_remote"))
     event = F.when(F.lower(F.col("msg")).contains("connection accepted"), F.lit("accepted")).otherwise(F.lit("ended"))
     return [
         *_time_columns(),
@@ -284,7 +285,7 @@ def authentication_columns() -> list[Column]:
     success = F.lit(False)
     for phrase in AUTH_SUCCESS_PHRASES:
         success = success | msg.contains(phrase)
-    address, port = split_remote(_remote_text())
+    address, port = split_remote(F.col("_remote"))
     return [
         *_time_columns(),
         user.alias("user"),
