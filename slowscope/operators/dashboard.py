@@ -66,7 +66,8 @@ def approx_dashboard_kpis(slow: DataFrame, auth: DataFrame, lg_config_k: int = 1
     """
 
     def approx(c: str):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).cast("bigint")
+        # The sketch ignores empty strings; a fixed prefix keeps '' a countable value (null stays null).
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(c)), lg_config_k)).cast("bigint")
 
     s = dashboard_slow_rows(slow).agg(
         F.count(F.lit(1)).alias("total_queries"),
