@@ -89,6 +89,7 @@ def tail_server_logs(spark: SparkSession, dataset_dir: str, out_dir: str | None
     from slowscope.streaming import tail
 
     out = out_dir or new_output_path(spark, "tail")
+    tail.use_rocksdb_state(spark)
     query = tail.start_tail(_line_stream(spark, dataset_dir), out, f"{out}/_checkpoint", available_now=True)
     query.awaitTermination()
     return tail.tail_report(spark, out, T.source_files(spark, dataset_dir))
@@ -101,6 +102,7 @@ def streaming_namespace_buckets(spark: SparkSession, dataset_dir: str, out_dir:
     from slowscope.streaming import buckets, tail
 
     out = out_dir or new_output_path(spark, "namespace_buckets")
+    tail.use_rocksdb_state(spark)
     ingest = tail.start_tail(_line_stream(spark, dataset_dir), f"{out}/tail", f"{out}/_checkpoint_tail", available_now=True)
     ingest.awaitTermination()
     schema = tail.routed_events(spark, f"{out}/tail").schema

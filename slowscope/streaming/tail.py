@@ -19,6 +19,18 @@ from slowscope.operators import extract as X
 
 EVENTS = "events"
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) rather than on the JVM heap.
+
+    The line de-duplication state grows with every distinct line, so it must
+    not live in memory. A checkpoint remembers its provider: call this before
+    a query's first start.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def routed_stream(lines: DataFrame) -> DataFrame:
     """Distinct lines of a log-line stream, routed and typed."""
