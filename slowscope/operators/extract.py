@@ -29,7 +29,6 @@ from slowscope.functions.logjson import (
     is_object_text,
     nonblank,
     present,
-    trimmed_line,
 )
 from slowscope.functions.command import as_map
 from slowscope.functions.timeparse import with_log_time
