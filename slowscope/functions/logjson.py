@@ -47,7 +47,9 @@ def is_candidate(line: str | Column = "line") -> Column:
 
 
 def envelope(line: str | Column = "line") -> Column:
-    return F.from_json(trimmed_line(line), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    # Strict JSON: no single-quoted strings (the reader allows them by default).
+    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    return F.from_json(trimmed_line(line), ENVELOPE_SCHEMA, options)
 
 
 def attributes(attr_text: Column) -> Column:

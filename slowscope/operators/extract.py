@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from slowscope.functions.address import split_remote
 from slowscope.functions.common import attach_row
-from slowscope.functions.command import infer_operation, synthetic_hash
+from slowscope.functions.command import as_map, infer_operation, synthetic_hash
 from slowscope.functions.logjson import (
     CORRUPT,
     attributes,
@@ -29,8 +29,8 @@ from slowscope.functions.logjson import (
     is_object_text,
     nonblank,
     present,
+    trimmed_line,
 )
-from slowscope.functions.command import as_map
 from slowscope.functions.timeparse import with_log_time
 
 # File names that mark server logs: '.log', '.logs', '.json' or '.txt' followed by
@@ -71,9 +71,11 @@ def parse_lines(lines: DataFrame, include_skipped: bool = False) -> DataFrame:
     """
     keep = is_log_file("file_name") if include_skipped else is_log_file("file_name") & is_candidate("line")
     step1 = lines.where(keep).select(
-        "file_name", "line_number", "line", is_candidate("line").alias("candidate")
+        "file_name", "line_number", "line", is_candidate("line").alias("candidate"),
+        trimmed_line("line").endswith("}").alias("closed"),
     ).withColumn("env", F.when(F.col("candidate"), envelope("line")))
-    bad_json = F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull()
+    # The reader stops after the first object, so text trailing it is caught here.
+    bad_json = F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull() | ~F.col("closed")
     step2 = step1.select(
         "file_name", "line_number", "line", "candidate",
         (F.col("candidate") & bad_json).alias("bad_json"),

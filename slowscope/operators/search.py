@@ -55,7 +55,7 @@ def candidate_lines(lines: DataFrame, match: Column | None = None) -> DataFrame:
 def _parsed(df: DataFrame) -> DataFrame:
     env = envelope("raw")
     return df.withColumn("env", env).withColumn(
-        "is_object", F.col("env").isNotNull() & F.col(f"env.{CORRUPT}").isNull()
+        "is_object", F.col("env").isNotNull() & F.col(f"env.{CORRUPT}").isNull() & F.col("raw").endswith("}")
     ).withColumn("timestamp", date_text(F.col("env.t"))).withColumn(
         "ts_epoch", parse_epoch_or_null(F.col("timestamp"))
     )

@@ -42,12 +42,14 @@ def test_routing_first_match_and_rejections(spark):
         "   ",
         "plain text",
         '  {' + T0 + ',"msg":"slow QUERY","attr":{"ns":"x.y"}}',
+        '{' + T0 + ',"msg":"Slow query","attr":{"ns":"a.b"}} trailing',
+        "{'t':{'$date':'2024-03-05T10:11:12Z'},'msg':'Slow query'}",
     ]
     parsed = X.parse_lines(lines_df(spark, rows))
     kinds = {r["line_number"]: r["kind"] for r in parsed.collect()}
-    assert kinds == {1: "slow", 2: "connection", 3: "auth", 4: "other", 5: "other", 6: "rejected", 7: "rejected", 10: "slow"}
+    assert kinds == {1: "slow", 2: "connection", 3: "auth", 4: "other", 5: "other", 6: "rejected", 7: "rejected", 10: "slow", 11: "rejected", 12: "rejected"}
     q = {r["line_number"]: r["reason"] for r in X.quarantine_bad_lines(parsed).collect()}
-    assert q == {6: "no_time", 7: "bad_json"}
+    assert q == {6: "no_time", 7: "bad_json", 11: "bad_json", 12: "bad_json"}
 
 
 def test_slow_projection_rules(spark):
