@@ -1,11 +1,13 @@
 """Versioned dataset folders with atomic commits, without deleting anything.
 
-An ingest writes every table of a complete new version under
-``<root>/v-<stamp>-<id>/<table>/`` and then commits it by creating an empty
-marker ``<root>/_commits/<stamp>-<id>``. Readers take the newest committed
-version. A run that stops before its marker leaves only an uncommitted
-folder that no reader sees, so a rerun yields the same tables without
-duplicates, and no earlier file is ever removed or overwritten.
+An ingest writes its rows under ``<root>/v-<stamp>-<id>/<table>/`` together
+with ``covered``: the files (id and path) whose rows this version replaces.
+It then commits by creating an empty marker ``<root>/_commits/<stamp>-<id>``.
+A reader unions the committed versions and keeps a row only when its
+version is the newest one covering the row's file, so a re-ingested file's
+old rows disappear without being deleted, and each ingest writes only its
+own data. A run that stops before its marker leaves an uncommitted folder
+that no reader sees, so a rerun yields the same tables without duplicates.
 """
 
 from __future__ import annotations
@@ -24,15 +26,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version, or None if the root has none."""
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Ids of the committed versions, oldest first (ids sort by commit time)."""
     fs, marker_dir = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(marker_dir):
-        return None
-    names = sorted(status.getPath().getName() for status in fs.listStatus(marker_dir))
-    if not names:
-        return None
-    return f"{root.rstrip('/')}/v-{names[-1]}"
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(marker_dir))
+
+
+def version_folder(root: str, vid: str) -> str:
+    return f"{root.rstrip('/')}/v-{vid}"
+
+
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    found = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if fs.exists(hpath):
+            found.append(path)
+    return found
 
 
 def new_version(root: str) -> tuple[str, str]:

@@ -22,18 +22,58 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(spark: SparkSession, dataset_dir: str, name: str) -> str | None:
-    from slowscope.sources.dataset import latest_version
-
-    base = latest_version(spark, dataset_dir) or dataset_dir.rstrip("/")
+    """Path of a plain (unversioned) table of a dataset folder, or None."""
+    base = dataset_dir.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
         if _exists(spark, candidate):
             return candidate
     return None
 
 
+# Tables whose rows are replaced per file on re-ingest, and the column naming the file.
+FILE_KEYED = {"slow_queries": "file_id", "authentications": "file_id", "connections": "file_id", "quarantine": "file_name"}
+
+
+def _read_versioned(spark: SparkSession, dataset_dir: str, versions: list[str], name: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from slowscope.sources.dataset import existing_paths, version_folder
+
+    schema = TABLE_SCHEMAS[name]
+    paths = existing_paths(spark, [f"{version_folder(dataset_dir, v)}/{name}" for v in versions])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    from functools import reduce
+
+    vid = F.regexp_extract(F.col("_metadata.file_path"), r"/v-([^/]+)/", 1)
+    # Each version is its own partitioned root (event_date=...), so versions are read
+    # one by one and unioned; partition pruning still applies inside every version.
+    parts = [spark.read.schema(schema).parquet(p).withColumn("_version", vid) for p in paths]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if name not in FILE_KEYED:
+        return rows.drop("_version")
+    key = FILE_KEYED[name]
+    covered_paths = existing_paths(spark, [f"{version_folder(dataset_dir, v)}/covered" for v in versions])
+    covered = spark.read.schema("file_id bigint, file_path string").parquet(*covered_paths).withColumn("_version", vid)
+    cover_key = "file_id" if key == "file_id" else F.col("file_path").alias("file_name")
+    # One row per file: the newest committed version that wrote (or emptied) it.
+    latest = covered.groupBy(cover_key).agg(F.max("_version").alias("_latest"))
+    kept = rows.join(latest, on=key, how="inner").where(F.col("_version") == F.col("_latest"))
+    return kept.drop("_version", "_latest")
+
+
 def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a dataset with its declared schema."""
+    """Read table ``name`` of a dataset with its declared schema.
+
+    A versioned dataset (written by the ingest) is read as the committed
+    versions' union with replaced rows left out; otherwise the plain table.
+    """
+    from slowscope.sources.dataset import committed_versions
+
     schema = TABLE_SCHEMAS[name]
+    versions = committed_versions(spark, dataset_dir)
+    if versions:
+        return _read_versioned(spark, dataset_dir, versions, name)
     path = table_path(spark, dataset_dir, name)
     if path is None:
         return spark.createDataFrame([], schema)
