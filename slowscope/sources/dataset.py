@@ -34,6 +34,25 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(marker_dir))
 
 
+BASE_MARKER = "BASE"
+
+
+def live_versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed versions a reader needs: from the newest base version (a full copy) onwards."""
+    versions = committed_versions(spark, root)
+    for i in range(len(versions) - 1, -1, -1):
+        fs, marker = _fs(spark, f"{version_folder(root, versions[i])}/{BASE_MARKER}")
+        if fs.exists(marker):
+            return versions[i:]
+    return versions
+
+
+def mark_base(spark: SparkSession, root: str, vid: str) -> None:
+    """Flag a version as holding every live row, so readers can skip older versions."""
+    fs, marker = _fs(spark, f"{version_folder(root, vid)}/{BASE_MARKER}")
+    fs.create(marker, False).close()
+
+
 def version_folder(root: str, vid: str) -> str:
     return f"{root.rstrip('/')}/v-{vid}"
 

@@ -68,10 +68,10 @@ def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
     A versioned dataset (written by the ingest) is read as the committed
     versions' union with replaced rows left out; otherwise the plain table.
     """
-    from slowscope.sources.dataset import committed_versions
+    from slowscope.sources.dataset import live_versions
 
     schema = TABLE_SCHEMAS[name]
-    versions = committed_versions(spark, dataset_dir)
+    versions = live_versions(spark, dataset_dir)
     if versions:
         return _read_versioned(spark, dataset_dir, versions, name)
     path = table_path(spark, dataset_dir, name)

@@ -78,6 +78,15 @@ def test_ingest_then_reingest(spark):
     assert counts == {a["file_id"]: (3, 1, 1), b["file_id"]: (1, 0, 0)}
     assert T.read_table(spark, root, "ingest_runs").select("ingest_id").distinct().count() == 3
 
+    # compaction keeps every live row and lets readers skip the older versions
+    live = {n: sorted(map(tuple, T.read_table(spark, root, n).drop("event_date").collect())) for n in ("slow_queries", "connections", "quarantine", "source_files")}
+    I.compact(spark, root)
+    from slowscope.sources.dataset import live_versions
+
+    assert len(live_versions(spark, root)) == 1
+    for n, rows in live.items():
+        assert sorted(map(tuple, T.read_table(spark, root, n).drop("event_date").collect())) == rows, n
+
 
 def test_streaming_tail_survives_restart_and_matches_batch(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
