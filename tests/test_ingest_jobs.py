@@ -77,6 +77,8 @@ def test_ingest_then_reingest(spark):
     counts = {r["file_id"]: (r["slow_rows"], r["auth_rows"], r["connection_rows"]) for r in I.merged_file_counts(spark, root).collect()}
     assert counts == {a["file_id"]: (3, 1, 1), b["file_id"]: (1, 0, 0)}
     assert T.read_table(spark, root, "ingest_runs").select("ingest_id").distinct().count() == 3
+    recent = I.recent_ingests(spark, root, n=2).collect()
+    assert len(recent) == 2 and recent[0]["files"] == 1 and recent[0]["slow_rows"] == 3
 
     # compaction keeps every live row and lets readers skip the older versions
     live = {n: sorted(map(tuple, T.read_table(spark, root, n).drop("event_date").collect())) for n in ("slow_queries", "connections", "quarantine", "source_files")}
