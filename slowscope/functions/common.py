@@ -52,13 +52,10 @@ def sum_long(c: str | Column) -> Column:
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side has a proven size (a global aggregate), so it is
-    broadcast and joined on a constant key: an equi-join, no pair expansion.
+    Each column becomes a scalar subquery: Spark evaluates the aggregate once
+    and uses its value as a constant, so no join is planned.
     """
-    key = "__attach_key"
-    left = df.withColumn(key, F.lit(1))
-    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
-    return left.join(right, on=key, how="left").drop(key)
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def page_rows(df: DataFrame, order: list[Column], page: int, per_page: int) -> DataFrame:
