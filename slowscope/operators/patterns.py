@@ -331,3 +331,27 @@ def pattern_analysis_export_shape(analysis: DataFrame) -> DataFrame:
             r("complexity_score").alias("complexity_score"),
         ).alias("efficiency_metrics"),
     )
+
+
+def patterns_with_plans(slow: DataFrame, flt: SlowQueryFilter | None = None, page: int = 1, per_page: int = 100) -> DataFrame:
+    """The pattern list with each pattern's plans attached, most used first.
+
+    ``plans`` is an array of (plan_summary, executions) per (namespace,
+    database, collection, query_hash); its length is bounded by the number of
+    plans one query shape uses, so collecting it per pattern is safe. The
+    plan lists are computed for the page's patterns only (a semi-join on a
+    page-sized key set).
+    """
+    page_rows_df = slow_query_patterns(slow, flt, page, per_page)
+    keys = ["namespace", "database", "collection", "query_hash"]
+    wanted = page_rows_df.select(*keys).distinct()
+    counts = pattern_plan_breakdown(slow, flt).join(F.broadcast(wanted), keys, "left_semi")
+    plans = counts.groupBy(*keys).agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct(F.col("plan_rank"), F.col("plan_summary"), F.col("executions")))),
+            lambda x: F.struct(x.getField("plan_summary").alias("plan_summary"), x.getField("executions").alias("executions")),
+        ).alias("plans")
+    )
+    return page_rows_df.join(plans, keys, "left").orderBy(
+        F.col("avg_duration_ms").desc(), F.col("execution_count").desc(), "pattern_key", "database", "collection"
+    )

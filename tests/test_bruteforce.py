@@ -145,3 +145,18 @@ def test_collscan_samples(spark, sf001, pdf):
     want = sorted(map(tuple, s[s["sample_no"] <= 3][["ns", "sample_no", "file_id", "line_number"]].values.tolist()))
     got = sorted(map(tuple, R.collscan_samples(spark, sf001).select("namespace", "sample_no", "file_id", "line_number").toPandas().values.tolist()))
     assert want == got
+
+
+def test_patterns_with_plans(spark, sf001):
+    from slowscope.operators import patterns
+    from slowscope.sources import tables as T
+
+    slow = T.slow_queries(spark, sf001)
+    got = patterns.patterns_with_plans(slow, per_page=20).collect()
+    breakdown = patterns.pattern_plan_breakdown(slow).toPandas()
+    assert len(got) == 20
+    for r in got:
+        b = breakdown[(breakdown.namespace == r["namespace"]) & (breakdown.database == r["database"])
+                      & (breakdown.collection == r["collection"]) & (breakdown.query_hash == r["query_hash"])].sort_values("plan_rank")
+        assert [(p["plan_summary"], p["executions"]) for p in r["plans"]] == list(zip(b.plan_summary, b.executions))
+        assert r["plan_summary"] in set(b.plan_summary)
