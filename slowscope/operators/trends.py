@@ -212,3 +212,54 @@ def trend_page_stats(patterns: DataFrame) -> DataFrame:
         F.count_distinct("namespace").alias("unique_namespaces"),
         F.count_distinct("operation").alias("unique_operations"),
     )
+
+
+TREND_ROWS_SQL = """
+SELECT *,
+  CASE WHEN namespace IS NULL OR namespace = '' THEN 'unknown.unknown' ELSE namespace END AS n_namespace,
+  CASE WHEN operation IS NULL OR operation = '' THEN 'unknown' ELSE operation END AS n_operation,
+  CASE WHEN plan_summary IS NULL OR plan_summary = '' THEN 'None' ELSE plan_summary END AS n_plan_summary,
+  CASE WHEN query_hash IS NULL OR query_hash = '' THEN 'unknown' ELSE query_hash END AS n_query_hash,
+  (CASE WHEN namespace IS NULL OR namespace = '' THEN 'unknown.unknown' ELSE namespace END) || '::' ||
+  (CASE WHEN plan_summary IS NULL OR plan_summary = '' THEN 'None' ELSE plan_summary END) || '::' ||
+  (CASE WHEN query_hash IS NULL OR query_hash = '' THEN 'unknown' ELSE query_hash END) AS group_key
+FROM slow_queries
+"""
+
+LAST_EXECUTIONS_PER_PATTERN_SQL = f"""
+WITH n AS ({TREND_ROWS_SQL})
+SELECT group_key, CAST(recent_rank AS INTEGER) AS recent_rank, timestamp, ts_epoch, duration_ms, docs_examined,
+       query_text, file_id, line_number
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY group_key ORDER BY ts_epoch DESC NULLS LAST, file_id, line_number) AS recent_rank FROM n)
+WHERE recent_rank <= 20
+"""
+
+SELECTED_KEYS_SQL = """
+SELECT group_key FROM n GROUP BY group_key ORDER BY SUM(duration_ms) DESC, group_key LIMIT 500
+"""
+
+SELECTED_PATTERN_EXECUTIONS_SQL = f"""
+WITH n AS ({TREND_ROWS_SQL}), k AS ({SELECTED_KEYS_SQL})
+SELECT group_key, timestamp, ts_epoch, duration_ms, docs_examined, docs_returned, n_namespace AS namespace,
+       n_operation AS operation, n_plan_summary AS plan_summary, n_query_hash AS query_hash, file_id, line_number
+FROM n WHERE group_key IN (SELECT group_key FROM k)
+ORDER BY ts_epoch ASC NULLS LAST, file_id, line_number
+LIMIT 2000
+"""
+
+TREND_PAGE_STATS_SQL = f"""
+WITH n AS ({TREND_ROWS_SQL}), k AS ({SELECTED_KEYS_SQL}),
+g AS (
+  SELECT group_key,
+         CASE WHEN MIN(n_namespace) = MAX(n_namespace) THEN MIN(n_namespace) ELSE 'MIXED' END AS namespace,
+         CASE WHEN MIN(n_operation) = MAX(n_operation) THEN MIN(n_operation) ELSE 'MIXED' END AS operation,
+         COUNT(*) AS execution_count, SUM(duration_ms) AS total_duration_ms, MAX(duration_ms) AS max_duration_ms
+  FROM n WHERE group_key IN (SELECT group_key FROM k) GROUP BY group_key
+)
+SELECT CAST(COALESCE(SUM(execution_count), 0) AS BIGINT) AS total_executions,
+       CAST(COALESCE(SUM(total_duration_ms), 0) AS BIGINT) AS total_duration_ms,
+       CAST(COALESCE(SUM(total_duration_ms) / SUM(execution_count), 0) AS DOUBLE) AS weighted_avg_duration_ms,
+       MAX(max_duration_ms) AS max_duration_ms, COUNT(*) AS unique_patterns,
+       COUNT(DISTINCT namespace) AS unique_namespaces, COUNT(DISTINCT operation) AS unique_operations
+FROM g
+"""
