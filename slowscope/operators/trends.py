@@ -263,3 +263,39 @@ SELECT CAST(COALESCE(SUM(execution_count), 0) AS BIGINT) AS total_executions,
        COUNT(DISTINCT namespace) AS unique_namespaces, COUNT(DISTINCT operation) AS unique_operations
 FROM g
 """
+
+PATTERN_TIME_BUCKETS_SQL = f"""
+WITH n AS ({TREND_ROWS_SQL}), k AS ({SELECTED_KEYS_SQL}),
+b AS (
+  SELECT group_key, CAST(floor(ts_epoch / 3600) AS BIGINT) AS bucket, MIN(ts_epoch) AS bucket_start_epoch,
+         MAX(ts_epoch) AS bucket_end_epoch, COUNT(*) AS execution_count, AVG(duration_ms) AS avg_duration_ms,
+         MAX(duration_ms) AS max_duration_ms, CAST(SUM(duration_ms) AS BIGINT) AS total_duration_ms,
+         MIN(n_namespace) AS namespace, MIN(n_operation) AS operation, MIN(n_plan_summary) AS plan_summary,
+         MIN(n_query_hash) AS query_hash
+  FROM n WHERE ts_epoch IS NOT NULL AND group_key IN (SELECT group_key FROM k)
+  GROUP BY group_key, CAST(floor(ts_epoch / 3600) AS BIGINT)
+)
+SELECT group_key, bucket, bucket_start_epoch, bucket_end_epoch,
+       strftime(make_timestamp(bucket_start_epoch * 1000000), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS bucket_start,
+       strftime(make_timestamp(bucket_end_epoch * 1000000), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS bucket_end,
+       execution_count, avg_duration_ms, max_duration_ms, total_duration_ms, namespace, operation, plan_summary, query_hash
+FROM b
+"""
+
+TREND_SCATTER_ROWS_SQL = f"""
+WITH n AS ({TREND_ROWS_SQL}), k AS ({SELECTED_KEYS_SQL}),
+p AS (
+  SELECT group_key, AVG(duration_ms) AS pattern_avg_duration_ms,
+         CASE WHEN MIN(n_query_hash) = MAX(n_query_hash) THEN MIN(n_query_hash) ELSE 'MIXED' END AS pattern_query_hash
+  FROM n WHERE group_key IN (SELECT group_key FROM k) GROUP BY group_key
+),
+e AS (
+  SELECT group_key, ts_epoch, duration_ms, file_id, line_number FROM n
+  WHERE group_key IN (SELECT group_key FROM k)
+  ORDER BY ts_epoch ASC NULLS LAST, file_id, line_number LIMIT 2000
+)
+SELECT e.group_key, e.ts_epoch, e.duration_ms, e.file_id, e.line_number, p.pattern_avg_duration_ms, p.pattern_query_hash,
+       CASE WHEN p.pattern_avg_duration_ms <> 0 THEN e.duration_ms / p.pattern_avg_duration_ms END AS ratio
+FROM e JOIN p USING (group_key)
+ORDER BY e.ts_epoch ASC NULLS LAST, e.file_id, e.line_number
+"""
