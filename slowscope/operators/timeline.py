@@ -85,3 +85,17 @@ def resolve_local_time(slow: DataFrame, conns: DataFrame, auth: DataFrame, minut
         F.col("c.ts_epoch").alias("ts_epoch"),
         F.col("c.timestamp").alias("timestamp"),
     )
+
+
+RESOLVE_FIRST_MINUTE_SQL = """
+WITH t AS (
+  SELECT timestamp, ts_epoch FROM slow_queries UNION ALL
+  SELECT timestamp, ts_epoch FROM connections UNION ALL
+  SELECT timestamp, ts_epoch FROM authentications
+),
+m AS (SELECT substr(timestamp, 1, 16) AS minute FROM slow_queries WHERE ts_epoch > 0 ORDER BY ts_epoch, timestamp LIMIT 1),
+c AS (SELECT * FROM t WHERE starts_with(timestamp, (SELECT minute FROM m)) AND ts_epoch IS NOT NULL)
+SELECT (SELECT minute FROM m) AS minute, 'start' AS mode,
+       arg_min(ts_epoch, (ts_epoch, timestamp)) AS ts_epoch, arg_min(timestamp, (ts_epoch, timestamp)) AS timestamp
+FROM c
+"""
