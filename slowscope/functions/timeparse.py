@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:?\d{2})?$"
 
 
-def parse_log_time(raw: Column) -> tuple[Column, Column]:
-    text, epoch, _ = parse_log_time_parts(raw)
-    return text, epoch
-
-
 def parse_log_time_parts(raw: Column) -> tuple[Column, Column, Column]:
     """Return (timestamp text, ts_epoch) for a ``t.$date`` value.
 

@@ -366,42 +366,6 @@ def routed_rows(lines: DataFrame) -> DataFrame:
     ).drop("slow_raw")
 
 
-def line_kinds(lines: DataFrame) -> DataFrame:
-    """(file_name, line_number, kind) for every distinct line of a log file; non-candidates are 'skipped'."""
-    env = envelope("line")
-    bad_json = env.isNull() | env.getField(CORRUPT).isNotNull()
-    date = date_text(env.getField("t"))
-    msg = F.lower(env.getField("msg"))
-    auth_phrase = F.lit(False)
-    for phrase in AUTH_SUCCESS_PHRASES + AUTH_FAILURE_PHRASES:
-        auth_phrase = auth_phrase | F.coalesce(msg.contains(phrase), F.lit(False))
-    kind = (
-        F.when(~is_candidate("line"), F.lit("skipped"))
-        .when(bad_json | date.isNull(), F.lit("rejected"))
-        .when(F.coalesce(msg.contains("slow query"), F.lit(False)), F.lit("slow"))
-        .when(F.coalesce(msg.contains("connection accepted") | msg.contains("connection ended"), F.lit(False)), F.lit("connection"))
-        .when(F.coalesce(env.getField("c") == "ACCESS", F.lit(False)) & auth_phrase, F.lit("auth"))
-        .otherwise(F.lit("other"))
-    )
-    return (
-        lines.where(is_log_file("file_name"))
-        .select(*LINE_KEY, kind.alias("kind"))
-        .dropDuplicates(LINE_KEY)
-    )
-
-
-def file_line_counts(lines: DataFrame) -> DataFrame:
-    """Per log file: distinct lines and how many were routed to each table or rejected."""
-    k = line_kinds(lines)
-    return k.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("kind") == "slow", 1)).alias("slow_rows"),
-        F.count(F.when(F.col("kind") == "connection", 1)).alias("connection_rows"),
-        F.count(F.when(F.col("kind") == "auth", 1)).alias("auth_rows"),
-        F.count(F.when(F.col("kind") == "rejected", 1)).alias("rejected_lines"),
-    )
-
-
 def assign_file_ids(lines: DataFrame, existing: DataFrame) -> DataFrame:
     """Extend the file map: reuse the id of a known path, give new log files max(id)+1, +2, ...
 
@@ -435,12 +399,3 @@ def extended_file_map(lines: DataFrame, existing: DataFrame) -> DataFrame:
     """file_path -> file_id lookup for the files of this ingest (smallest existing id for a known path)."""
     ids = assign_file_ids(lines, existing)
     return ids.groupBy("file_path").agg(F.min("file_id").alias("file_id"))
-
-
-def ingest_report(lines: DataFrame, existing: DataFrame) -> DataFrame:
-    """Per read log file: its file id and the line counts of the ingest."""
-    counts = file_line_counts(lines)
-    ids = extended_file_map(lines, existing).withColumnRenamed("file_path", "file_name")
-    return counts.join(ids, on="file_name", how="left").select(
-        "file_name", "file_id", "lines", "slow_rows", "connection_rows", "auth_rows", "rejected_lines"
-    )
