@@ -32,23 +32,6 @@ def _runners() -> dict:
     return found
 
 
-def _raw_lines(spark, raw: str):
-    from slowscope.sources import tables as T
-    from slowscope.sources.archives import read_log_archives
-    from slowscope.sources.logfiles import read_log_files
-
-    if T.table_path(spark, raw, "log_lines") is not None:
-        return T.log_lines(spark, raw)
-    from pyspark.errors import AnalysisException
-
-    plain = read_log_files(spark, raw)
-    try:
-        packed = read_log_archives(spark, raw)
-    except AnalysisException:  # no archive under the path
-        return plain
-    return plain.unionByName(packed)
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="slowscope")
     parser.add_argument("--master", default="local[*]")
@@ -77,7 +60,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         from slowscope.plans.ingest import ingest
 
-        ingest(spark, _raw_lines(spark, args.raw), args.dataset, base_dir=args.base).show(truncate=False)
+        from slowscope.sources.logfiles import read_raw_logs
+
+        ingest(spark, read_raw_logs(spark, args.raw), args.dataset, base_dir=args.base).show(truncate=False)
     elif args.command == "compact":
         from slowscope.plans.ingest import compact
 

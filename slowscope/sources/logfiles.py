@@ -58,3 +58,20 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.join(F.broadcast(starts), ["file_name", "block_start"]).withColumn(
         "line_number", (F.col("before") + F.col("k")).cast("int")
     )
+
+
+def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Log lines from a folder: its ``log_lines`` table if it has one, else its plain and archived log files."""
+    from pyspark.errors import AnalysisException
+
+    from slowscope.sources import tables
+    from slowscope.sources.archives import read_log_archives
+
+    if tables.table_path(spark, path, "log_lines") is not None:
+        return tables.log_lines(spark, path)
+    plain = read_log_files(spark, path)
+    try:
+        packed = read_log_archives(spark, path)
+    except AnalysisException:  # no archive under the path
+        return plain
+    return plain.unionByName(packed)

@@ -48,3 +48,17 @@ def test_archive_members(spark):
         t.addfile(info, io.BytesIO(data))
     rows = sorted((r["file_name"].split("!/")[1], r["line_number"], r["line"]) for r in read_log_archives(spark, folder).collect())
     assert rows == [("logs/db.log.1", 1, "t1"), ("logs/db.log.1", 2, ""), ("logs/db.log.1", 3, "t3"), ("node1/server.log", 1, "l1"), ("node1/server.log", 2, "l2")]
+
+
+def test_read_raw_logs_combines_files_and_archives(spark):
+    import zipfile
+
+    from slowscope.sources.logfiles import read_raw_logs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "a.log"), "w") as f:
+        f.write("x\ny\n")
+    with zipfile.ZipFile(os.path.join(folder, "b.zip"), "w") as z:
+        z.writestr("c.log", "z\n")
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_number"], r["line"]) for r in read_raw_logs(spark, folder).collect())
+    assert got == [("a.log", 1, "x"), ("a.log", 2, "y"), ("c.log", 1, "z")]
