@@ -160,3 +160,24 @@ def test_patterns_with_plans(spark, sf001):
                       & (breakdown.collection == r["collection"]) & (breakdown.query_hash == r["query_hash"])].sort_values("plan_rank")
         assert [(p["plan_summary"], p["executions"]) for p in r["plans"]] == list(zip(b.plan_summary, b.executions))
         assert r["plan_summary"] in set(b.plan_summary)
+
+
+def test_every_line_goes_to_at_most_one_table(spark, sf001):
+    from slowscope.operators import extract as X
+    from slowscope.sources import tables as T
+
+    parsed = X.parse_lines(T.log_lines(spark, sf001))
+    keys = [
+        X.extract_slow_queries(parsed).select("file_name", "line_number"),
+        X.extract_connections(parsed).select("file_name", "line_number"),
+        X.extract_authentications(parsed).select("file_name", "line_number"),
+        X.quarantine_bad_lines(parsed).where("reason <> 'bad_number'").select("file_name", "line_number"),
+    ]
+    union = keys[0].unionByName(keys[1]).unionByName(keys[2]).unionByName(keys[3])
+    assert union.count() == union.distinct().count()
+    from slowscope.plans import jobs
+
+    report = jobs.ingest_server_logs(spark, sf001).collect()
+    assert sum(r["slow_rows"] for r in report) == keys[0].count()
+    assert sum(r["connection_rows"] for r in report) == keys[1].count()
+    assert sum(r["auth_rows"] for r in report) == keys[2].count()
