@@ -95,7 +95,7 @@ def test_streaming_tail_survives_restart_and_matches_batch(spark):
     lines = make_lines(spark, FILES)
     landing = f"{work}/landing"
     ordered = lines.orderBy("received_at").collect()
-    # deliver in two rounds of files, in arrival order
+    # deliver in two batches of files, in arrival order
     half = len(ordered) // 2
     for i, chunk in enumerate((ordered[:half], ordered[half:])):
         spark.createDataFrame(chunk, LOG_LINES).coalesce(1).write.parquet(f"{landing}/part{i}")
