@@ -59,3 +59,21 @@ def test_pattern_first_seen_is_text_order_and_epoch_order(spark):
     assert (analysis["first_seen"], analysis["last_seen"]) == ("2024-03-01T06:00:00+00:00", "2024-03-01T10:00:00+05:30")
     assert (listing["first_seen"], listing["last_seen"]) == ("2024-03-01T10:00:00+05:30", "2024-03-01T06:00:00+00:00")
     assert summary.namespace_summary(slow).count() == 1
+
+
+def test_example_lines_come_from_the_raw_table(spark):
+    import datetime as dt
+
+    from slowscope.operators import listings
+    from slowscope.schemas import LOG_LINES, SOURCE_FILES
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    slow = spark.createDataFrame([
+        ("2024-03-01T00:00:00+00:00", 100 + i, 5, 1, 1, 0, "HX", "shop", "o", "shop.o", "COLLSCAN", "{}", "find", "c", "a", "/f.log", 0, i, 10, 7)
+        for i in (1, 2, 3)
+    ], SLOW_QUERIES)
+    files = spark.createDataFrame([(7, "/l/a.log", t)], SOURCE_FILES)
+    # made-up raw lines; line 2 was delivered twice
+    lines = spark.createDataFrame([("/l/a.log", i, "h", t, f"raw {i}") for i in (1, 2, 2, 3)], LOG_LINES)
+    got = [(r["line_number"], r["file_path"], r["raw_line"]) for r in listings.query_example_lines(slow, files, lines, "HX", limit=2).collect()]
+    assert got == [(3, "/l/a.log", "raw 3"), (2, "/l/a.log", "raw 2")]
