@@ -17,14 +17,14 @@ def read(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{dataset_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, kind: str = "corpus") -> DataFrame:
+def stored(df: DataFrame, kind: str = "corpus", compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared working folder and read it back.
 
     The copy cuts the lineage: it survives lost executors, and later steps
     that use it twice do not compute it twice.
     """
     path = new_output_path(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
