@@ -42,6 +42,13 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """The columns of ``texts``, and each whole input row as the struct ``row``, safe from name clashes."""
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    return docs.select(row).select("row", F.col("row.doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter as it is."""
     return F.translate(text, UPPER, LOWER)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowscope.llm.common import read
-from slowscope.llm.tally import bundle, corpus_size, tally, totals_of
+from slowscope.llm.tally import bundle, corpus_size, tally, totals_of, unpack, with_ids, without_marks
 from slowscope.llm.wordhash import hashed_words, pairs
 
 END = np.uint64(0x5BF03635D1E1A0E3)  # stands for the end of a text
@@ -29,8 +29,8 @@ BUCKETS = 24  # by powers of two of the previous word's count
 class Grams:
     """The words and word pairs of a block: distinct hashes in order, and each token's place among them."""
 
-    def __init__(self, texts):
-        words, n = hashed_words(list(texts))
+    def __init__(self, texts: list[bytes]):
+        words, n = hashed_words(texts)
         self.n_tokens = n + 1
         ends = np.cumsum(self.n_tokens) - 1
         tokens = np.full(int(self.n_tokens.sum()), END, np.uint64)
@@ -43,7 +43,7 @@ class Grams:
 
 def grams_of(block: pd.Series):
     """Training counts of a block's words (kind 1) and word pairs (kind 2)."""
-    g = Grams(block.text)
+    g = Grams(unpack(block.text))
     used = ~np.asarray(block.held_out, bool)[g.doc]
     yield 1, g.words, np.bincount(g.word[used], minlength=len(g.words))
     yield 2, g.pairs, np.bincount(g.pair[used], minlength=len(g.pairs))
@@ -80,7 +80,7 @@ def score_texts(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
     score``. The base model is add-0.1 smoothing of single words. An empty or
     null text is a lone end mark. Repeated rows count, and are scored, each.
     """
-    blocks = bundle(docs.select("doc_id", "held_out", "text"), block_chars)
+    blocks = bundle(with_ids(docs).select("doc_id", "held_out", "text"), block_chars)
     totals = tally(blocks.select("block", "held_out", "text"), grams_of, max(1, blocks.count()))
     tokens, distinct = corpus_size(totals, 1)
     even = 1 / (distinct + 1)
@@ -89,7 +89,7 @@ def score_texts(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
     def held_out_cells(key, block: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, b in block.iterrows():
-            g = Grams(b.text)
+            g = Grams(unpack(b.text))
             used = ~np.asarray(b.held_out, bool)[g.doc]
             word, pair = totals_of(rows, 1), totals_of(rows, 2)
             own = _own(g.doc, g.word)
@@ -104,13 +104,13 @@ def score_texts(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
         out = []
         word, pair = totals_of(rows, 1), totals_of(rows, 2)
         for _, b in block.iterrows():
-            g = Grams(b.text)
+            g = Grams(unpack(b.text))
             c, context = word[g.word], word[g.before]
             w = weights[bucket(context)]
             p = w[:, 0] * np.minimum(pair[g.pair] / np.maximum(context, 1), 1) + w[:, 1] * c / max(tokens, 1) + w[:, 2] * even
             base = np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
-            total = lambda x: np.bincount(g.doc, x, len(b.text))
-            out.append(pd.DataFrame({"doc_id": pd.array(b.doc_id, dtype="Int64"), "held_out": b.held_out, "n_tokens": g.n_tokens, "n_known": total(c > 0).astype(int), "train_tokens": tokens, "base_score": total(base), "score": total(np.log10(p))}))
+            total = lambda x: np.bincount(g.doc, x, len(g.n_tokens))
+            out.append(pd.DataFrame({"doc_id": b.doc_id, "held_out": b.held_out, "n_tokens": g.n_tokens, "n_known": total(c > 0).astype(int), "train_tokens": tokens, "base_score": total(base), "score": total(np.log10(p))}))
         return pd.concat(out)
 
     # A tenth of the blocks is plenty for 3 x BUCKETS weights; the first block of all is always among them.
@@ -120,7 +120,7 @@ def score_texts(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
     value = lambda cell: np.where(cell > -9999, np.exp(cell / 4), 0)
     weights = learn_weights(counted.assign(pair=value(counted.pair), word=value(counted.word)), even)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(score, schema)
+    return without_marks(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(score, schema))
 
 
 def score_documents(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ is no burden, and no table of all items is ever joined or broadcast.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -18,13 +19,33 @@ from pyspark.sql import functions as F
 
 from slowscope.llm.common import stored
 
+NO_ID = -(2**63)
 TOTALS = "block long, kind int, part int, totals binary, items long, distinct long"
 
 
+def unpack(packed: bytes) -> list[bytes]:
+    """The texts of a block, as UTF-8."""
+    raw = zlib.decompress(packed)
+    n = int(np.frombuffer(raw, "<i8", 1)[0])
+    ends = 8 * (n + 2) + np.frombuffer(raw, "<i8", n + 1, 8)
+    return [raw[i:j] for i, j in zip(ends.tolist(), ends[1:].tolist())]
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``NO_ID`` for a null ``doc_id``, as arrays with nulls would lose digits in pandas."""
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+
+
+def without_marks(rows: DataFrame) -> DataFrame:
+    """Undo ``with_ids``."""
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
 def bundle(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
     """Store ``docs`` as blocks of whole rows with about ``block_chars`` characters of ``text`` each.
 
-    A block has a number and every column of ``docs`` as an array.
+    A block has a number and every column of ``docs`` as an array, but for
+    ``text``, which is compressed (see ``unpack``); a null text becomes an empty one.
     """
 
     def blocks(batches):
@@ -34,9 +55,16 @@ def bundle(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
 
         number, held, size = TaskContext.get().partitionId() << 24, [], 0
 
+        def pack(column):
+            texts = pc.fill_null(column.cast(pa.large_binary()), b"")
+            ends = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))].astype("<i8")
+            data = b"".join(texts.to_pylist())
+            return pa.array([zlib.compress(np.array([len(texts)], "<i8").tobytes() + ends.tobytes() + data, 1)], pa.binary())
+
         def block():
-            rows = pa.Table.from_batches(held).combine_chunks()
-            columns = [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), c.combine_chunks() if c.num_chunks != 1 else c.chunk(0)) for c in rows.columns]
+            rows = pa.Table.from_batches(held)
+            one = lambda c: pa.concat_arrays(c.chunks)
+            columns = [pack(one(c)) if name == "text" else pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), one(c)) for name, c in zip(rows.column_names, rows.columns)]
             return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *columns], names=["block", *rows.column_names])
 
         for batch in batches:
@@ -54,42 +82,45 @@ def bundle(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
         if held:
             yield block()
 
-    fields = ", ".join(f"`{name}` array<{kind}>" for name, kind in docs.dtypes)
-    return stored(docs.mapInArrow(blocks, f"block long, {fields}"), "text-blocks", compression="zstd")
+    fields = ", ".join(f"`{name}` " + ("binary" if name == "text" else f"array<{kind}>") for name, kind in docs.dtypes)
+    return stored(docs.mapInArrow(blocks, f"block long, {fields}"), "text-blocks")
 
 
-def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
+def ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Bounds of the ranges of sorted hashes that each counting task owns."""
     return np.searchsorted(hashes >> np.uint64(40), np.arange(parts + 1, dtype=np.uint64) * np.uint64(1 << 24) // np.uint64(parts))
 
 
-def tally(blocks: DataFrame, items: Callable[[pd.Series], Iterable[tuple[int, np.ndarray, np.ndarray]]], parts: int, key_bytes: int = 6) -> DataFrame:
+def tally(blocks: DataFrame, items: Callable[[pd.Series], Iterable[tuple[int, np.ndarray, np.ndarray]]], parts: int, key_bytes: dict[int, int] | None = None) -> DataFrame:
     """Totals over all blocks for the items of each.
 
     ``items(block)`` yields ``(kind, hashes, counts)`` with sorted distinct
-    64-bit hashes. Of a hash, ``key_bytes`` low bytes travel; together with the
-    counting task they tell items apart, and a rare clash adds two totals.
+    64-bit hashes. Of a hash, the low six bytes travel, or ``key_bytes[kind]``;
+    with the counting task they tell items apart, and a rare clash adds two totals.
     Rows hold packed 32-bit ``totals`` for a range of a block's hashes; the sums
     of ``items`` and ``distinct`` by kind are those of all items counted.
     """
 
+    width = lambda kind: (key_bytes or {}).get(kind, 6)
+
     def send(batches):
         for batch in batches:
             for _, block in batch.iterrows():
                 for kind, hashes, counts in items(block):
-                    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-                    counts, at = counts.astype("<u4"), _ranges(hashes, parts)
+                    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : width(kind)]
+                    counts, at = counts.astype("<u4"), ranges(hashes, parts)
                     rows = [(block.block, kind, p, keys[i:j].tobytes(), counts[i:j].tobytes()) for p, (i, j) in enumerate(zip(at, at[1:])) if i < j]
                     yield pd.DataFrame(rows, columns=["block", "kind", "part", "keys", "counts"])
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
-        raw = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, key_bytes)
+        size = width(int(rows["kind"].iloc[0]))
+        raw = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, size)
         keys = np.zeros((len(raw), 8), np.uint8)
-        keys[:, :key_bytes] = raw
+        keys[:, :size] = raw
         distinct, place = np.unique(keys.view("<u8").ravel(), return_inverse=True)
         sums = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), "<u4"), len(distinct))
         packed = np.minimum(sums, 2**32 - 1).astype("<u4")[place]
-        ends = np.cumsum(rows["keys"].str.len() // key_bytes)
+        ends = np.cumsum(rows["keys"].str.len() // size)
         first = np.arange(len(rows)) == 0
         return rows[["block", "kind", "part"]].assign(
             totals=[packed[i:j].tobytes() for i, j in zip(np.r_[0, ends[:-1]], ends)],

@@ -11,13 +11,13 @@ import pandas as pd
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd constant near 2^64 / golden ratio
 
 
-def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[str | bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts``, and the number of words of each text.
 
     Words are runs of non-blank characters with A-Z lower-cased; blanks are
-    ASCII white space. A null text has no words.
+    ASCII white space. A null text has no words; bytes are UTF-8.
     """
-    words = [t.encode().lower().split() if t else [] for t in texts]
+    words = [(t if isinstance(t, bytes) else t.encode()).lower().split() if t else [] for t in texts]
     flat = np.empty(sum(map(len, words)), dtype=object)
     flat[:] = list(chain.from_iterable(words))
     codes, distinct = pd.factorize(flat)
