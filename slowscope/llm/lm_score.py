@@ -73,7 +73,7 @@ def learn_weights(cells: pd.DataFrame, even: float, rounds: int = 60) -> np.ndar
     return out
 
 
-def score_texts(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, block_chars: int = 4_000_000) -> DataFrame:
     """Score all rows of ``docs (doc_id, text, held_out)`` with a model of the rows that are not held out.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,

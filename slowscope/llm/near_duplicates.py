@@ -13,7 +13,9 @@ Groups of copies are never expanded into all their pairs:
   with too many of them is out before any join;
 * every node is first compared with the cleanest copy in its postings, which
   joins nearly all of a group, and the exhaustive join then only pairs nodes
-  that are still in different groups.
+  that are still in different groups;
+* that join also compares parity bits: every shingle flips one bit of its set's
+  signature, so two sets differ in at least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from slowscope.llm.tally import bundle, tally, totals_of, unpack, with_ids, with
 from slowscope.llm.wordhash import MIX, hashed_words, pairs
 
 MATCHES = 4  # most shared prefix shingles that may be asked for
+PARITY_WORDS = 16  # of 64 bits each
 CHECK_COST = 20  # of comparing two sets, in postings read
 
 
@@ -113,15 +116,17 @@ def candidate_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if size and shared >= least_overlap(size, percent):
                     order = np.lexsort((mine[common], counts[common]))
                     taken, matches = choose_prefix(counts[common][order], size - shared, size, percent)
-                    row += [shared, mine.astype("<u8").tobytes(), mine[common][order][: max(taken, 0)].astype(np.int64), matches]
+                    flips = np.bincount((mine >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+                    parity = np.packbits(flips.astype(np.uint8)).view(np.int64)
+                    row += [shared, mine.astype("<u8").tobytes(), mine[common][order][: max(taken, 0)].astype(np.int64), matches, parity]
                 else:
-                    row += [shared, None, None, None]
+                    row += [shared, None, None, None, None]
                 out.append(row)
-        return pd.DataFrame(out, columns=["doc_id", "text_key", "node", "size", "shared", "shingles", "prefix", "matches"]).astype({"matches": "Int32"})
+        return pd.DataFrame(out, columns=["doc_id", "text_key", "node", "size", "shared", "shingles", "prefix", "matches", "parity"]).astype({"matches": "Int32"})
 
     blocks = bundle(with_ids(docs).select("doc_id", "text_key", "text"))
     totals = tally(blocks.select("block", "text"), items, max(1, blocks.count()), key_bytes={1: 4, 2: 8})  # a clash only makes a shingle look more frequent
-    schema = "doc_id long, text_key long, node long, size int, shared int, shingles binary, prefix array<long>, matches int"
+    schema = "doc_id long, text_key long, node long, size int, shared int, shingles binary, prefix array<long>, matches int, parity array<long>"
     return stored(without_marks(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(select, schema)), "shingle-sets")
 
 
@@ -165,15 +170,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # What is left: pairs across groups. The largest group of a posting list never meets itself.
     placed = postings.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     lists = placed.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    open_lists = stored(placed.join(lists.select("shingle", F.col("top.group").alias("top")), "shingle").withColumn("minor", F.col("group") != F.col("top")).drop("top"), "open-postings")
+    open_lists = stored(placed.join(lists.select("shingle", F.col("top.group").alias("top")), "shingle").withColumn("minor", F.col("group") != F.col("top")).drop("top").join(nodes.select("node", "parity"), "node"), "open-postings")
     x, y = open_lists.where("minor").alias("x"), open_lists.alias("y")
     joint = F.ceil((F.col("x.size") + F.col("y.size")) * percent / F.lit(100 + percent) - 1e-9)  # shingles that a similar pair shares
+    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
     fits = (
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.group") != F.col("y.group"))
         & (~F.col("y.minor") | (F.col("x.node") < F.col("y.node")))
         & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
         & (F.least("x.shared", "y.shared") >= joint)
+        & (apart <= F.col("x.size") + F.col("y.size") - 2 * joint)
     )
     met = x.join(y, fits).groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     candidates = met.agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("need")).where("n >= need").select("a", "b")

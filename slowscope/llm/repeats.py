@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from slowscope.llm.common import read, stored
 from slowscope.llm.tally import NO_ID, bundle, ranges, tally, totals_of, unpack, with_ids, without_marks
-from slowscope.llm.wordhash import MIX
+from slowscope.llm.wordhash import MIX, pairs
 
 GRAM = 32  # bytes of an anchor
 STOP = 0xFF  # never part of UTF-8; ends every text and segment
@@ -39,20 +39,20 @@ LOW = np.uint64((1 << 24) - 1)
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as a big-endian number; zeros follow the end."""
     padded = np.r_[data, np.zeros(8, np.uint8)]
-    out = np.zeros(len(data), np.uint64)
-    for k in range(8):
-        out |= padded[k : k + len(data)].astype(np.uint64) << np.uint64(56 - 8 * k)
-    return out
+    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hashes of the ``GRAM`` bytes from every position on."""
-    words = words_at(data)
-    padded = np.r_[words, np.zeros(GRAM, np.uint64)]
-    out = words * MIX
+    words = np.r_[words_at(data), np.zeros(GRAM, np.uint64)]
+    n = len(data)
+    out = words[:n] * MIX
     for k in range(8, GRAM, 8):
-        out = ((out ^ (out >> np.uint64(31))) + padded[k : k + len(data)]) * MIX
-    return out ^ (out >> np.uint64(32))
+        out ^= out >> np.uint64(31)
+        out += words[k : k + n]
+        out *= MIX
+    out ^= out >> np.uint64(32)
+    return out
 
 
 class Segments:
@@ -73,14 +73,10 @@ class Segments:
         first = np.flatnonzero(new)
         self.start, self.windows = at[first], np.diff(np.r_[first, len(at)])
         self.hash = hashes[anchor[self.start]]
-        power = np.full(len(hashes) + 1, MIX, np.uint64)
-        power[0] = 1
-        power = np.multiply.accumulate(power)
-        sums = np.r_[np.uint64(0), np.cumsum(hashes * power[:-1])]
-        stop = self.start + self.windows + length - GRAM
-        # The place in the block enters the sum as a power of an odd number; its inverse takes it out again.
-        back = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(hashes), pow(int(MIX), -1, 1 << 64), np.uint64)])
-        self.content = (sums[stop] - sums[self.start]) * back[self.start] + self.windows.astype(np.uint64)
+        last = self.start + self.windows + length - 1 - GRAM
+        self.content = self.windows.astype(np.uint64)
+        for k in range(0, 2 * length - GRAM, GRAM):  # grams that cover the whole segment
+            self.content = pairs(self.content, hashes[np.minimum(self.start + k, last)])
         self.text = np.searchsorted(self.text_start, self.start, "right") - 1
 
 

@@ -41,7 +41,7 @@ def without_marks(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-def bundle(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
+def bundle(docs: DataFrame, block_chars: int = 4_000_000) -> DataFrame:
     """Store ``docs`` as blocks of whole rows with about ``block_chars`` characters of ``text`` each.
 
     A block has a number and every column of ``docs`` as an array, but for
