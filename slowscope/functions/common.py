@@ -67,3 +67,8 @@ def page_rows(df: DataFrame, order: list[Column], page: int, per_page: int) -> D
     if skip:
         ordered = ordered.offset(skip)
     return ordered.limit(per_page)
+
+
+def at_most(df: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows, or all of them without a limit."""
+    return df if limit is None else df.limit(limit)

@@ -7,32 +7,25 @@ in scan order (file_name, line_number).
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowscope.functions.logjson import CORRUPT, date_text, envelope, trimmed_line
+from slowscope.functions.regex import java_pattern
 from slowscope.functions.timeparse import parse_epoch_or_null
 
 SEARCH_LIMIT_MAX = 1000
 
 
-def regex_is_valid(pattern: str) -> bool:
-    try:
-        re.compile(pattern)
-    except re.error:
-        return False
-    return True
-
-
 def _text_match(text: Column, value: str, regex: bool, case_sensitive: bool) -> Column:
     """Match of one keyword against text; an invalid regex never matches."""
     if regex:
-        if not regex_is_valid(value):
+        pattern = java_pattern(value)
+        if pattern is None:
             return F.lit(False)
-        pattern = value if case_sensitive else "(?iu)" + value
+        pattern = pattern if case_sensitive else "(?iu)" + pattern
         return F.coalesce(text.rlike(pattern), F.lit(False))
     if case_sensitive:
         return F.coalesce(text.contains(value), F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from slowscope.functions.common import blank_to, is_blank, sum_long
+from slowscope.functions.common import at_most, blank_to, is_blank, sum_long
 from slowscope.functions.filters import SlowQueryFilter
 
 
@@ -132,7 +132,7 @@ def group_key(grouping: str) -> F.Column:
 
 
 def trend_summary(
-    slow: DataFrame, grouping: str = "pattern_key", flt: SlowQueryFilter | None = None, limit: int = 50
+    slow: DataFrame, grouping: str = "pattern_key", flt: SlowQueryFilter | None = None, limit: int | None = 50
 ) -> DataFrame:
     """Rank query groups by total slow-query time."""
     return (
@@ -147,7 +147,7 @@ def trend_summary(
             sum_long("docs_returned").alias("total_docs_returned"),
         )
         .orderBy(F.col("total_duration_ms").desc(), F.col("group_key").asc_nulls_last())
-        .limit(limit)
+        .transform(at_most, limit)
     )
 
 

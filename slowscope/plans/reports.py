@@ -8,6 +8,7 @@ These are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slowscope.functions.filters import AuthFilter, ConnectionFilter, SlowQueryFilter
 from slowscope.operators import access, dashboard, listings, patterns, summary, timeline, trends
@@ -77,8 +78,6 @@ def query_examples(spark: SparkSession, dataset_dir: str, query_hash: str | None
 
 def busiest_query_hash(slow: DataFrame) -> str:
     """The non-blank query hash with the most executions (ties: smallest hash)."""
-    from pyspark.sql import functions as F
-
     row = (
         slow.where(F.col("query_hash").isNotNull() & (F.col("query_hash") != ""))
         .groupBy("query_hash")
@@ -218,8 +217,6 @@ def resolve_local_time(spark: SparkSession, dataset_dir: str, minute: str | None
     """Resolve a local minute; without one, the minute of the earliest timed slow query is used."""
     slow, conns, auth = _three(spark, dataset_dir)
     if minute is None:
-        from pyspark.sql import functions as F
-
         first = (
             slow.where(F.col("ts_epoch") > 0)
             .orderBy(F.col("ts_epoch").asc(), F.col("timestamp").asc())
@@ -366,41 +363,43 @@ def _out(spark: SparkSession, out_dir: str | None, kind: str) -> str:
 
 def export_slow_queries(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 5000, out_dir: str | None = None) -> DataFrame:
     """Newest matching executions (at most 50 000) with match count and truncation flag, written as JSON."""
-    from pyspark.sql import functions as F
-
     from slowscope.plans.exports import write_export
 
     slow = T.slow_queries(spark, dataset_dir)
     capped = max(1, min(int(limit), listings.EXPORT_CAP))
     rows = listings.export_slow_query_rows(slow, flt, capped)
     total = (flt or SlowQueryFilter()).apply(slow).agg(F.count(F.lit(1)).alias("total_matched"))
-    return write_export(spark, rows, _out(spark, out_dir, "export_slow_queries"), {"filters": flt or SlowQueryFilter(), "limit": capped}, total, capped)
+    return write_export(spark, rows, _out(spark, out_dir, "export_slow_queries"), {"filters": flt or SlowQueryFilter(), "limit": capped}, total)
 
 
 def export_unique_patterns(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 5000, out_dir: str | None = None) -> DataFrame:
     from slowscope.plans.exports import write_export
 
-    rows = listings.unique_patterns(T.slow_queries(spark, dataset_dir), flt, limit)
-    return write_export(spark, rows, _out(spark, out_dir, "export_unique_patterns"), {"filters": flt or SlowQueryFilter(), "limit": limit})
+    slow = T.slow_queries(spark, dataset_dir)
+    total = listings.unique_patterns(slow, flt, None).agg(F.count("*").alias("total_matched"))
+    rows = listings.unique_patterns(slow, flt, limit)
+    return write_export(spark, rows, _out(spark, out_dir, "export_unique_patterns"), {"filters": flt or SlowQueryFilter(), "limit": limit}, total)
 
 
-def export_pattern_analysis(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, out_dir: str | None = None) -> DataFrame:
+def export_pattern_analysis(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 100, out_dir: str | None = None) -> DataFrame:
     from slowscope.plans.exports import write_export
 
-    analysis = patterns.analyze_slow_query_patterns(T.slow_queries(spark, dataset_dir), flt)
-    rows = patterns.pattern_analysis_export_shape(analysis)
-    return write_export(spark, rows, _out(spark, out_dir, "export_pattern_analysis"), {"filters": flt or SlowQueryFilter(exclude_system=True)})
+    slow = T.slow_queries(spark, dataset_dir)
+    total = patterns.analysis_groups(slow, flt).agg(F.count("*").alias("total_matched"))
+    rows = patterns.pattern_analysis_export_shape(patterns.analyze_slow_query_patterns(slow, flt, limit))
+    return write_export(spark, rows, _out(spark, out_dir, "export_pattern_analysis"), {"filters": flt or SlowQueryFilter(exclude_system=True), "limit": limit}, total)
 
 
-def export_trend_analysis(spark: SparkSession, dataset_dir: str, grouping: str = "namespace", flt: SlowQueryFilter | None = None, out_dir: str | None = None) -> DataFrame:
-    """Trend summary and trend series of one grouping, as one JSON export with a ``section`` column."""
-    from pyspark.sql import functions as F
+def export_trend_analysis(spark: SparkSession, dataset_dir: str, grouping: str = "namespace", flt: SlowQueryFilter | None = None, groups: int | None = None, executions: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Trend summary and trend series of one grouping, as one JSON export with a ``section`` column.
 
+    All groups and executions are written unless ``groups`` or ``executions`` limits them.
+    """
     from slowscope.plans.exports import write_export
 
     slow = T.slow_queries(spark, dataset_dir)
-    summ = summary.trend_summary(slow, grouping, flt, 50)
-    series = listings.trend_series(slow, grouping, flt, 500)
+    summ = summary.trend_summary(slow, grouping, flt, groups)
+    series = listings.trend_series(slow, grouping, flt, executions)
     cols = {
         "group_key": "string", "executions": "bigint", "avg_duration_ms": "double", "max_duration_ms": "int",
         "total_duration_ms": "bigint", "total_docs_examined": "bigint", "total_docs_returned": "bigint",
@@ -415,13 +414,15 @@ def export_trend_analysis(spark: SparkSession, dataset_dir: str, grouping: str =
         )
 
     rows = shape(summ, "summary").unionByName(shape(series, "series"))
-    return write_export(spark, rows, _out(spark, out_dir, "export_trend_analysis"), {"grouping": grouping, "filters": flt or SlowQueryFilter()})
+    whole = summary.trend_summary(slow, grouping, flt, None).select("group_key").unionByName(listings.trend_series(slow, grouping, flt, None).select("group_key"))
+    return write_export(
+        spark, rows, _out(spark, out_dir, "export_trend_analysis"), {"grouping": grouping, "filters": flt or SlowQueryFilter(), "groups": groups, "executions": executions},
+        whole.agg(F.count("*").alias("total_matched")), single_file=executions is not None,
+    )
 
 
 def export_index_advice(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-collection suggestions with commands, and the review rows, as one JSON export (long form)."""
-    from pyspark.sql import functions as F
-
     from slowscope.operators import advisor
     from slowscope.plans.exports import write_export
 
@@ -471,8 +472,6 @@ def multi_condition_log_search(spark: SparkSession, dataset_dir: str, conditions
 
 def export_log_search(spark: SparkSession, dataset_dir: str, conditions=None, start_ts=None, end_ts=None, limit: int = 5000, out_dir: str | None = None) -> DataFrame:
     """Multi-condition search written as JSON with its conditions, returned count and truncation flag."""
-    from pyspark.sql import functions as F
-
     from slowscope.operators import search
     from slowscope.plans.exports import write_export
 
@@ -482,4 +481,4 @@ def export_log_search(spark: SparkSession, dataset_dir: str, conditions=None, st
     rows = search.multi_condition_log_search(lines, conds, start_ts, end_ts, capped)
     total = search.multi_condition_matches(lines, conds, start_ts, end_ts).agg(F.count(F.lit(1)).alias("total_matched"))
     params = {"conditions": conds, "start_ts": start_ts, "end_ts": end_ts, "requested_limit": limit, "limit": capped}
-    return write_export(spark, rows, _out(spark, out_dir, "export_log_search"), params, total, capped)
+    return write_export(spark, rows, _out(spark, out_dir, "export_log_search"), params, total)

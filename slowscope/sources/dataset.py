@@ -27,30 +27,39 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Ids of the committed versions, oldest first (ids sort by commit time)."""
+    """Ids of the committed versions in the order of their commits."""
     fs, marker_dir = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(marker_dir):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(marker_dir))
+    markers = sorted(status.getPath().getName() for status in fs.listStatus(marker_dir))
+    return [name.rpartition("~")[2] for name in markers]
 
 
 BASE_MARKER = "BASE"
 
 
-def live_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions a reader needs: from the newest base version (a full copy) onwards."""
-    versions = committed_versions(spark, root)
-    for i in range(len(versions) - 1, -1, -1):
-        fs, marker = _fs(spark, f"{version_folder(root, versions[i])}/{BASE_MARKER}")
-        if fs.exists(marker):
-            return versions[i:]
+def live_versions(spark: SparkSession, root: str, committed: list[str] | None = None) -> list[str]:
+    """Versions a reader needs, in the order in which they replace each other's rows.
+
+    The newest base stands for the versions it was made from and comes first.
+    Others stay live, also one that was begun before the base and committed
+    after it, or while it was being written.
+    """
+    versions = committed_versions(spark, root) if committed is None else committed
+    for base in reversed(versions):
+        marker = f"{version_folder(root, base)}/{BASE_MARKER}"
+        if existing_paths(spark, [marker]):
+            contained = {r.value for r in spark.read.text(marker).collect()}
+            return [base, *(v for v in versions if v != base and v not in contained)]
     return versions
 
 
-def mark_base(spark: SparkSession, root: str, vid: str) -> None:
-    """Flag a version as holding every live row, so readers can skip older versions."""
+def mark_base(spark: SparkSession, root: str, vid: str, contained: list[str]) -> None:
+    """Flag a version as a full copy of the live rows of the ``contained`` versions."""
     fs, marker = _fs(spark, f"{version_folder(root, vid)}/{BASE_MARKER}")
-    fs.create(marker, False).close()
+    out = fs.create(marker, False)
+    out.write(bytearray("\n".join(contained).encode()))
+    out.close()
 
 
 def version_folder(root: str, vid: str) -> str:
@@ -73,6 +82,11 @@ def new_version(root: str) -> tuple[str, str]:
 
 
 def commit(spark: SparkSession, root: str, vid: str) -> None:
-    """Publish a fully written version by creating its empty marker."""
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{vid}")
+    """Publish a fully written version by creating its empty marker.
+
+    The marker's number is taken now, not when the version was begun, so
+    markers sort by commit.
+    """
+    number = len(committed_versions(spark, root))
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/n{number:09d}~{vid}")
     fs.create(marker, False).close()

@@ -17,6 +17,9 @@ from pyspark.sql import Window
 
 from slowscope.operators.extract import LOG_NAME_PATTERN
 
+# Archives are read member by member (see ``archives``), never as one text file.
+ARCHIVE_NAME_PATTERN = r"\.(zip|tar|tgz|tbz2?|txz|tar\.(gz|bz2|xz))$"
+
 
 def read_log_files(spark: SparkSession, paths: list[str] | str, only_log_names: bool = True, host: str | None = None) -> DataFrame:
     """Read raw log files as (file_name, line_number, host, received_at, line).
@@ -35,7 +38,7 @@ def read_log_files(spark: SparkSession, paths: list[str] | str, only_log_names:
         F.monotonically_increasing_id().alias("row_order"),
     )
     if only_log_names:
-        raw = raw.where(F.substring_index("file_name", "/", -1).rlike(LOG_NAME_PATTERN))
+        raw = raw.where(F.substring_index("file_name", "/", -1).rlike(LOG_NAME_PATTERN) & ~F.lower("file_name").rlike(ARCHIVE_NAME_PATTERN))
     return number_lines(raw).select(
         "file_name", "line_number", F.lit(host).cast("string").alias("host"), "received_at", "line"
     )
@@ -54,8 +57,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("file_name", "block_start").orderBy("row_order")
     numbered = raw.withColumn("k", F.row_number().over(within))
-    # One row per split: a bounded side, broadcast.
-    return numbered.join(F.broadcast(starts), ["file_name", "block_start"]).withColumn(
+    return numbered.join(starts, ["file_name", "block_start"]).withColumn(
         "line_number", (F.col("before") + F.col("k")).cast("int")
     )
 

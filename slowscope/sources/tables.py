@@ -45,7 +45,8 @@ def _read_versioned(spark: SparkSession, dataset_dir: str, versions: list[str],
         return spark.createDataFrame([], schema)
     from functools import reduce
 
-    vid = F.regexp_extract(F.col("_metadata.file_path"), r"/v-([^/]+)/", 1)
+    # Later versions replace earlier ones: their place in the list decides.
+    vid = F.array_position(F.lit(versions), F.regexp_extract(F.col("_metadata.file_path"), r"/v-([^/]+)/", 1))
     # Each version is its own partitioned root (event_date=...), so versions are read
     # one by one and unioned; partition pruning still applies inside every version.
     parts = [spark.read.schema(schema).parquet(p).withColumn("_version", vid) for p in paths]
@@ -62,16 +63,18 @@ def _read_versioned(spark: SparkSession, dataset_dir: str, versions: list[str],
     return kept.drop("_version", "_latest")
 
 
-def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, dataset_dir: str, name: str, committed: list[str] | None = None) -> DataFrame:
     """Read table ``name`` of a dataset with its declared schema.
 
+    ``committed`` fixes the versions to read from, for reads that must agree.
+
     A versioned dataset (written by the ingest) is read as the committed
     versions' union with replaced rows left out; otherwise the plain table.
     """
     from slowscope.sources.dataset import live_versions
 
     schema = TABLE_SCHEMAS[name]
-    versions = live_versions(spark, dataset_dir)
+    versions = live_versions(spark, dataset_dir, committed)
     if versions:
         return _read_versioned(spark, dataset_dir, versions, name)
     path = table_path(spark, dataset_dir, name)
@@ -98,35 +101,9 @@ def source_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return read_table(spark, dataset_dir, "source_files")
 
 
-# Largest input (by the plan's size estimate) that ``spread`` copies into more partitions.
-SPREAD_MAX_BYTES = 256 * 1024 * 1024
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    Raw lines and snapshot bodies are parsed row by row; a small input that
-    arrives as fewer splits than cores (one Parquet row group, say) would
-    otherwise run on a few cores. Only inputs under SPREAD_MAX_BYTES are
-    touched: they are redistributed and the copy is persisted, so filters
-    that parse JSON stay on the spread copy instead of being pushed into the
-    single-task scan. Large inputs already have many splits and are returned
-    unchanged (no shuffle, no cache).
-    """
-    from pyspark import StorageLevel
-
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def log_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return spread(read_table(spark, dataset_dir, "log_lines"))
+    return read_table(spark, dataset_dir, "log_lines")
 
 
 def currentop_snapshots(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return spread(read_table(spark, dataset_dir, "currentop_snapshots"))
+    return read_table(spark, dataset_dir, "currentop_snapshots")

@@ -130,3 +130,21 @@ def test_streaming_buckets_match_batch(spark):
     orders = {k: v for k, v in got.items() if k[0] == "shop.orders"}
     assert sorted(orders.values()) == [(2, 107, 100)]
     assert all(k[1].minute % 5 == 0 for k in got)
+
+
+def test_versions_keep_commit_order_and_survive_compaction(spark, tmp_path):
+    from slowscope.sources import dataset as D
+
+    root = str(tmp_path / "versions")
+    first, late, other = (D.new_version(root)[0] for _ in range(3))
+    D.commit(spark, root, first)
+    seen = D.committed_versions(spark, root)
+    # ``late`` was begun before the base and is committed while the base is being written.
+    D.commit(spark, root, late)
+    base = D.new_version(root)[0]
+    (tmp_path / "versions" / f"v-{base}").mkdir(parents=True)
+    D.mark_base(spark, root, base, seen)
+    D.commit(spark, root, base)
+    D.commit(spark, root, other)
+    assert D.committed_versions(spark, root) == [first, late, base, other]
+    assert D.live_versions(spark, root) == [base, late, other]
