@@ -205,7 +205,7 @@ def later_windows(strings: list[bytes], earliest: np.ndarray, length: int) -> li
 def repeated_ranges(docs: DataFrame, length: int = 100) -> tuple[DataFrame, DataFrame]:
     """Blocks of ``docs (doc_id, text)``, and the byte ranges to remove: ``block, text, start, stop`` as packed arrays."""
     blocks = bundle(with_ids(docs).select("doc_id", "text"))
-    parts = max(1, 2 * blocks.count())
+    parts = max(1, 5 * blocks.count())  # a suffix order takes a hundred bytes for each of its text
 
     def items(block: pd.Series):
         yield 1, *np.unique(Segments(unpack(block.text), length).hash, return_counts=True)
