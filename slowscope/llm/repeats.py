@@ -33,7 +33,8 @@ from slowscope.llm.wordhash import MIX, pairs
 
 GRAM = 32  # bytes of an anchor
 STOP = 0xFF  # never part of UTF-8; ends every text and segment
-LOW = np.uint64((1 << 24) - 1)
+PIECE = 1 << 15
+LOW = np.uint64((1 << 16) - 1)  # room for a position within a piece
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -62,8 +63,7 @@ class Segments:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.data = np.frombuffer(bytes([STOP]).join(texts) + bytes([STOP]), np.uint8)
         self.text_start = np.cumsum(sizes + 1) - sizes - 1
-        hashes = gram_hashes(self.data)
-        anchor = least_position(hashes, length - GRAM + 1)
+        hashes, anchor = choose_anchors(self.data, length - GRAM + 1)
         whole = np.zeros(len(self.data) + 1, np.int64)  # windows inside one text
         np.add.at(whole, self.text_start, (sizes >= length).astype(np.int64))
         np.add.at(whole, self.text_start + np.maximum(sizes - length + 1, 0), -(sizes >= length).astype(np.int64))
@@ -80,18 +80,22 @@ class Segments:
         self.text = np.searchsorted(self.text_start, self.start, "right") - 1
 
 
-def least_position(hashes: np.ndarray, width: int, piece: int = 1 << 23) -> np.ndarray:
-    """Position of the least value in every run of ``width`` hashes, the leftmost of several."""
-    out = np.zeros(len(hashes), np.int64)
-    for i in range(0, len(hashes), piece):
-        part = hashes[i : i + piece + width]
+def choose_anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all grams, and for every position the one with the least hash among the next ``width``, the leftmost of several.
+
+    Works on pieces that fit into the processor's cache.
+    """
+    hashes, anchor = np.empty(len(data), np.uint64), np.empty(len(data), np.int64)
+    for i in range(0, len(data), PIECE):
+        part = gram_hashes(data[i : i + PIECE + width + GRAM])[: PIECE + width]
+        hashes[i : i + PIECE] = part[:PIECE]
         least, span = (part & ~LOW) | np.arange(len(part), dtype=np.uint64), 1
         while span < width:
             step = min(span, width - span)
-            least = np.r_[np.minimum(least[:-step], least[step:]), least[-step:]]
+            np.minimum(least[:-step], least[step:], out=least[:-step])
             span += step
-        out[i : i + piece] = ((least & LOW).astype(np.int64) + i)[:piece]
-    return out
+        anchor[i : i + PIECE] = (least[:PIECE] & LOW).astype(np.int64) + i
+    return hashes, anchor
 
 
 @dataclass(frozen=True)
@@ -204,8 +208,8 @@ def later_windows(strings: list[bytes], earliest: np.ndarray, length: int) -> li
 
 def repeated_ranges(docs: DataFrame, length: int = 100) -> tuple[DataFrame, DataFrame]:
     """Blocks of ``docs (doc_id, text)``, and the byte ranges to remove: ``block, text, start, stop`` as packed arrays."""
-    blocks = bundle(with_ids(docs).select("doc_id", "text"))
-    parts = max(1, 5 * blocks.count())  # a suffix order takes a hundred bytes for each of its text
+    blocks = bundle(with_ids(docs).select("doc_id", "text"), block_chars=2_000_000)
+    parts = max(1, 2 * blocks.count())  # a suffix order takes a hundred bytes for each of its text
 
     def items(block: pd.Series):
         yield 1, *np.unique(Segments(unpack(block.text), length).hash, return_counts=True)
