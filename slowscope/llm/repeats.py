@@ -72,7 +72,8 @@ class Segments:
         new[1:] = (np.diff(at) != 1) | (anchor[at[1:]] != anchor[at[:-1]])
         first = np.flatnonzero(new)
         self.start, self.windows = at[first], np.diff(np.r_[first, len(at)])
-        self.hash = hashes[anchor[self.start]]
+        least = hashes[anchor[self.start]]
+        self.hash = pairs(least, least)  # least hashes are all small; tasks own equal ranges of these
         last = self.start + self.windows + length - 1 - GRAM
         self.content = self.windows.astype(np.uint64)
         for k in range(0, 2 * length - GRAM, GRAM):  # grams that cover the whole segment
