@@ -52,18 +52,23 @@ def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * SYMBOLS + code(i + 1))
 
 
-def character_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def character_ratios(samples: DataFrame, weight: float = 5.0) -> list[float]:
     """Log-likelihood ratio of every character pair, from ``samples (value, random)``.
 
-    Each model gives the chance of a character after the one before it.
+    Each model gives the chance of a character after the one before it; rare
+    predecessors lean, with ``weight``, on how common the character is at all.
     """
     counted = samples.where(F.length("value") > 1).select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count().collect()
-    n = {(r.random, r.pair): r["count"] for r in counted}
-    after = {}
-    for (random, pair), count in n.items():
-        after[random, pair // SYMBOLS] = after.get((random, pair // SYMBOLS), 0) + count
-    chance = lambda random, pair: (n.get((random, pair), 0) + smoothing) / (after.get((random, pair // SYMBOLS), 0) + smoothing * 64)
-    return [round(math.log(chance(True, p) / chance(False, p)), 3) for p in range(SYMBOLS * SYMBOLS)]
+    logs = []
+    for random in (True, False):
+        n = [[0] * SYMBOLS for _ in range(SYMBOLS)]
+        for r in counted:
+            if r.random == random:
+                n[r.pair // SYMBOLS][r.pair % SYMBOLS] = r["count"]
+        total = sum(map(sum, n))
+        common = [(sum(row[c] for row in n) + 0.5) / (total + 32) for c in range(SYMBOLS)]
+        logs.append([math.log((row[c] + weight * common[c]) / (sum(row) + weight)) for row in n for c in range(SYMBOLS)])
+    return [round(a - b, 3) for a, b in zip(*logs)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
@@ -72,7 +77,7 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, threshold: float = 0.4, sample: int = 5000) -> DataFrame:
+def find_secrets(docs: DataFrame, threshold: float = 4.0, sample: int = 5000) -> DataFrame:
     """All spans ``doc_id, text_key, kind, start, stop, value`` in ``docs``, which has the columns of ``common.texts``.
 
     A string that overlaps a pattern's span is not reported again; others of
@@ -91,7 +96,8 @@ def find_secrets(docs: DataFrame, threshold: float = 0.4, sample: int = 5000) ->
     if known.isEmpty():
         return known
     ratios = character_ratios(secrets.unionByName(digests).withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False))))
-    random = strings.where(randomness(F.col("value"), ratios) > threshold).alias("r")
+    varied = F.size(F.array_distinct(F.split("value", ""))) >= 10  # no rulers or runs of zeros
+    random = strings.where(varied & (randomness(F.col("value"), ratios) > threshold)).alias("r")
     taken = known.select("doc_id", "text_key", F.col("start").alias("a"), F.col("stop").alias("b"))
     fresh = random.join(taken, (F.col("r.doc_id") == taken.doc_id) & (F.col("r.text_key") == taken.text_key) & (F.col("start") < F.col("b")) & (F.col("a") < F.col("stop")), "left_anti")
     return known.unionByName(fresh)
