@@ -77,7 +77,7 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, threshold: float = 4.0, sample: int = 5000) -> DataFrame:
+def find_secrets(docs: DataFrame, threshold: float = 2.5, sample: int = 5000) -> DataFrame:
     """All spans ``doc_id, text_key, kind, start, stop, value`` in ``docs``, which has the columns of ``common.texts``.
 
     A string that overlaps a pattern's span is not reported again; others of
