@@ -24,6 +24,7 @@ from slowscope.llm.wordhash import hashed_words, pairs
 
 END = np.uint64(0x5BF03635D1E1A0E3)  # stands for the end of a text
 BUCKETS = 24  # by powers of two of the previous word's count
+ABSENT = 0xFFFF  # cell of an estimate that is 0; others are rounded logarithms
 
 
 class Grams:
@@ -96,9 +97,10 @@ def score_texts(docs: DataFrame, block_chars: int = 4_000_000) -> DataFrame:
             context = word[g.before] - np.where(g.before == g.word, own, 1)
             p_pair = np.maximum(pair[g.pair] - _own(g.doc, g.pair), 0) / np.maximum(context, 1)
             p_word = np.maximum(word[g.word] - own, 0) / max(tokens, 1)
-            cell = lambda p: np.where(p > 0, np.round(4 * np.log(np.maximum(p, 1e-300))), -9999).astype(int)
-            found.append(pd.DataFrame({"bucket": bucket(np.maximum(context, 0)), "pair": cell(np.minimum(p_pair, 1)), "word": cell(p_word)})[used])
-        return pd.concat(found).value_counts().rename("n").reset_index()
+            cell = lambda p: np.where(p > 0, np.round(-4 * np.log(np.maximum(p, 1e-300))), ABSENT).astype(np.int64)
+            found.append(((bucket(np.maximum(context, 0)) << 32) + (cell(np.minimum(p_pair, 1)) << 16) + cell(p_word))[used])
+        cells, n = np.unique(np.concatenate(found), return_counts=True)
+        return pd.DataFrame({"bucket": cells >> 32, "pair": cells >> 16 & 0xFFFF, "word": cells & 0xFFFF, "n": n})
 
     def score(key, block: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -113,11 +115,9 @@ def score_texts(docs: DataFrame, block_chars: int = 4_000_000) -> DataFrame:
             out.append(pd.DataFrame({"doc_id": b.doc_id, "held_out": b.held_out, "n_tokens": g.n_tokens, "n_known": total(c > 0).astype(int), "train_tokens": tokens, "base_score": total(base), "score": total(np.log10(p))}))
         return pd.concat(out)
 
-    # A tenth of the blocks is plenty for 3 x BUCKETS weights; the first block of all is always among them.
-    tenth = lambda df: df.where((F.shiftright("block", 24) + F.col("block").bitwiseAND((1 << 24) - 1)) % 10 == 0).groupBy("block")
-    cells = tenth(blocks).cogroup(tenth(totals)).applyInPandas(held_out_cells, "bucket int, pair int, word int, n long")
+    cells = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(held_out_cells, "bucket int, pair int, word int, n long")
     counted = cells.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()  # a bounded grid of rounded logarithms
-    value = lambda cell: np.where(cell > -9999, np.exp(cell / 4), 0)
+    value = lambda cell: np.where(cell < ABSENT, np.exp(-cell / 4), 0)
     weights = learn_weights(counted.assign(pair=value(counted.pair), word=value(counted.word)), even)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return without_marks(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(score, schema))
