@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from slowscope.functions.common import attach_row, blank_to, page_rows, single_or, sum_long
-from slowscope.functions.filters import SlowQueryFilter, timed_rows
+from slowscope.functions.filters import SlowQueryFilter, plan_class, timed_rows
 
 PATTERN_COLUMNS = ["namespace", "plan_summary", "query_hash", "database", "collection"]
 
+#: Columns that tell groups apart, by name of the grouping. Other pattern columns show a label where a group mixes values.
+GROUPINGS = {"pattern_key": PATTERN_COLUMNS, "namespace": ["namespace"], "query_hash": ["query_hash"]}
+
 
 def normalise(slow: DataFrame) -> DataFrame:
     """Give blank (null or '') values their default labels."""
@@ -32,13 +35,24 @@ def normalise(slow: DataFrame) -> DataFrame:
     )
 
 
-def pattern_key() -> Column:
-    return F.concat_ws("::", "namespace", "plan_summary", "query_hash")
+def pattern_key(grouping: str = "pattern_key") -> Column:
+    return F.concat_ws("::", "namespace", "plan_summary", "query_hash") if grouping == "pattern_key" else F.col(grouping)
+
+
+def pattern_rows(slow: DataFrame, flt: SlowQueryFilter | None = None, threshold_ms: int = 0, plan: str | None = None) -> DataFrame:
+    """Timed, filtered, normalised rows (the input of every pattern report).
+
+    A threshold above 0 keeps executions that took at least as long; ``plan`` is a plan class.
+    """
+    cond = timed_rows() & plan_class(plan)
+    if threshold_ms > 0:
+        cond = cond & (F.col("duration_ms") >= int(threshold_ms))
+    return normalise((flt or SlowQueryFilter()).apply(slow.where(cond)))
 
 
-def pattern_rows(slow: DataFrame, flt: SlowQueryFilter | None = None) -> DataFrame:
-    """Timed, filtered, normalised rows (the input of every pattern report)."""
-    return normalise((flt or SlowQueryFilter()).apply(slow.where(timed_rows())))
+def _mixed_columns(grouping: str, label: str) -> list[Column]:
+    """Aggregates for the pattern columns that are no keys of the grouping."""
+    return [single_or(c, label).alias(c) for c in PATTERN_COLUMNS if c not in GROUPINGS[grouping]]
 
 
 def _max_by_nonnull(value: str, order: Column) -> Column:
@@ -50,13 +64,20 @@ def _min_by_nonnull(value: str, order: Column) -> Column:
 
 
 def slow_query_patterns(
-    slow: DataFrame, flt: SlowQueryFilter | None = None, page: int = 1, per_page: int = 100
+    slow: DataFrame,
+    flt: SlowQueryFilter | None = None,
+    page: int = 1,
+    per_page: int = 100,
+    grouping: str = "pattern_key",
+    threshold_ms: int = 0,
+    plan: str | None = None,
 ) -> DataFrame:
     """Pattern list with statistics, first/last seen and a slowest sample; slowest on average first."""
     groups = (
-        pattern_rows(slow, flt)
-        .groupBy(*PATTERN_COLUMNS)
+        pattern_rows(slow, flt, threshold_ms, plan)
+        .groupBy(*GROUPINGS[grouping])
         .agg(
+            *_mixed_columns(grouping, "MIXED"),
             single_or("operation", "MIXED").alias("operation"),
             F.count(F.lit(1)).alias("execution_count"),
             F.avg("duration_ms").alias("avg_duration_ms"),
@@ -75,7 +96,7 @@ def slow_query_patterns(
             _max_by_nonnull("timestamp", F.struct(F.col("ts_epoch"), F.col("timestamp"))).alias("last_seen"),
             _max_by_nonnull("query_text", F.struct(F.col("duration_ms"), F.col("query_text"))).alias("sample_query"),
         )
-        .withColumn("pattern_key", pattern_key())
+        .withColumn("pattern_key", pattern_key(grouping))
     )
     order = [
         F.col("avg_duration_ms").desc(),
@@ -162,13 +183,16 @@ FROM c
 """
 
 
-def analysis_groups(slow: DataFrame, flt: SlowQueryFilter | None = None) -> DataFrame:
+def analysis_groups(
+    slow: DataFrame, flt: SlowQueryFilter | None = None, grouping: str = "pattern_key", threshold_ms: int = 0, plan: str | None = None
+) -> DataFrame:
     """All pattern-analysis groups with scores (before any row cut)."""
     flt = flt if flt is not None else SlowQueryFilter(exclude_system=True)
     g = (
-        pattern_rows(slow, flt)
-        .groupBy(*PATTERN_COLUMNS)
+        pattern_rows(slow, flt, threshold_ms, plan)
+        .groupBy(*GROUPINGS[grouping])
         .agg(
+            *_mixed_columns(grouping, "mixed"),
             single_or("operation", "mixed").alias("operation"),
             F.count(F.lit(1)).alias("execution_count"),
             F.avg("duration_ms").alias("avg_duration_ms"),
@@ -198,7 +222,7 @@ def analysis_groups(slow: DataFrame, flt: SlowQueryFilter | None = None) -> Data
     return (
         g.withColumn("optimization_potential", potential)
         .withColumn("complexity_score", complexity.cast("double"))
-        .withColumn("pattern_key", pattern_key())
+        .withColumn("pattern_key", pattern_key(grouping))
         .withColumn("query_type", F.upper("operation"))
     )
 
@@ -211,18 +235,28 @@ ANALYSIS_COLUMNS = [
     "complexity_score", "first_seen", "last_seen", "slowest_query",
 ]
 
-def analysis_order():
+def analysis_order(order_by: str = "total_duration_ms"):
     return [
-        F.col("total_duration_ms").desc(),
+        F.col(order_by).desc(),
         F.col("pattern_key").asc(),
         F.col("database").asc(),
         F.col("collection").asc(),
     ]
 
 
-def analyze_slow_query_patterns(slow: DataFrame, flt: SlowQueryFilter | None = None, limit: int = 100) -> DataFrame:
-    """Flagship pattern analysis, heaviest total time first."""
-    return analysis_groups(slow, flt).orderBy(*analysis_order()).limit(limit).select(*ANALYSIS_COLUMNS)
+def analyze_slow_query_patterns(
+    slow: DataFrame,
+    flt: SlowQueryFilter | None = None,
+    limit: int = 100,
+    page: int = 1,
+    order_by: str = "total_duration_ms",
+    grouping: str = "pattern_key",
+    threshold_ms: int = 0,
+    plan: str | None = None,
+) -> DataFrame:
+    """Flagship pattern analysis: a page of ``limit`` groups, the largest ``order_by`` (any of its columns) first."""
+    groups = analysis_groups(slow, flt, grouping, threshold_ms, plan)
+    return page_rows(groups, analysis_order(order_by), page, limit).select(*ANALYSIS_COLUMNS)
 
 
 ANALYSIS_GROUPS_SQL = f"""

@@ -174,9 +174,8 @@ WORKLOAD_METRICS = (
 def workload_top_groups(slow: DataFrame, flt: SlowQueryFilter | None = None, limit: int = 10) -> DataFrame:
     """For each workload measure, the heaviest stored (database, collection, plan) groups.
 
-    The groups are aggregated once; each measure then takes its own
-    distributed top-k over the same aggregate (the exchange is reused), and
-    only the 4 x limit winners are ranked.
+    The groups are aggregated once and ranked by every measure; each task
+    sends on at most ``limit`` groups a measure.
     """
     groups = (
         _filtered(slow, flt)
@@ -202,47 +201,19 @@ def workload_top_groups(slow: DataFrame, flt: SlowQueryFilter | None = None, lim
         F.col("raw_collection").asc_nulls_last(),
         F.col("raw_plan").asc_nulls_last(),
     ]
-    parts = []
-    for metric, _ in WORKLOAD_METRICS:
-        parts.append(
-            groups.orderBy(F.col(f"sum_{metric}").desc(), *tie)
-            .limit(limit)
-            .select(
-                F.lit(metric).alias("metric"),
-                F.col(f"sum_{metric}").alias("metric_total"),
-                "database",
-                "collection",
-                "plan_summary",
-                "raw_database",
-                "raw_collection",
-                "raw_plan",
-                "executions",
-                "avg_duration_ms",
-                F.col("sum_docs_examined").alias("total_docs_examined"),
-            )
-        )
-    top = parts[0]
-    for p in parts[1:]:
-        top = top.unionByName(p)
-    rank_window = Window.partitionBy("metric").orderBy(
-        F.col("metric_total").desc(),
-        F.col("database").asc(),
-        F.col("collection").asc(),
-        F.col("plan_summary").asc(),
-        F.col("raw_database").asc_nulls_last(),
-        F.col("raw_collection").asc_nulls_last(),
-        F.col("raw_plan").asc_nulls_last(),
-    )
-    return top.select(
+    measure = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"sum_{m}").alias("metric_total")) for m, _ in WORKLOAD_METRICS]))
+    measured = groups.withColumn("measure", measure).select("*", "measure.*")
+    heaviest = Window.partitionBy("metric").orderBy(F.col("metric_total").desc(), *tie)
+    return measured.withColumn("rank", F.row_number().over(heaviest).cast("int")).where(F.col("rank") <= limit).select(
         "metric",
-        F.row_number().over(rank_window).cast("int").alias("rank"),
+        "rank",
         "database",
         "collection",
         "plan_summary",
         "metric_total",
         "executions",
         "avg_duration_ms",
-        "total_docs_examined",
+        F.col("sum_docs_examined").alias("total_docs_examined"),
     )
 
 

@@ -7,6 +7,8 @@ These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,16 +99,16 @@ def trend_series(spark: SparkSession, dataset_dir: str, grouping: str = "namespa
     return listings.trend_series(T.slow_queries(spark, dataset_dir), grouping, flt, limit)
 
 
-def slow_query_patterns(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, page: int = 1, per_page: int = 100) -> DataFrame:
-    return patterns.slow_query_patterns(T.slow_queries(spark, dataset_dir), flt, page, per_page)
+def slow_query_patterns(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, page: int = 1, per_page: int = 100, **params) -> DataFrame:
+    return patterns.slow_query_patterns(T.slow_queries(spark, dataset_dir), flt, page, per_page, **params)
 
 
 def pattern_plan_breakdown(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     return patterns.pattern_plan_breakdown(T.slow_queries(spark, dataset_dir), flt)
 
 
-def analyze_slow_query_patterns(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 100) -> DataFrame:
-    return patterns.analyze_slow_query_patterns(T.slow_queries(spark, dataset_dir), flt, limit)
+def analyze_slow_query_patterns(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, limit: int = 100, **params) -> DataFrame:
+    return patterns.analyze_slow_query_patterns(T.slow_queries(spark, dataset_dir), flt, limit, **params)
 
 
 def pattern_analysis_totals(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
@@ -307,50 +309,51 @@ def currentop_recommendations(spark: SparkSession, dataset_dir: str) -> DataFram
 
 # --- index advisor -------------------------------------------------------------------
 
-def _advisor_slow(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return T.slow_queries(spark, dataset_dir)
+def _advisor_slow(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None) -> DataFrame:
+    """Executions to advise on. The advisor itself leaves out untimed rows and server databases."""
+    return (flt or SlowQueryFilter()).apply(T.slow_queries(spark, dataset_dir))
 
 
-def index_candidates(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def index_candidates(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.index_candidates(_advisor_slow(spark, dataset_dir))
+    return advisor.index_candidates(_advisor_slow(spark, dataset_dir, flt))
 
 
-def index_suggestions(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def index_suggestions(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.index_suggestions(_advisor_slow(spark, dataset_dir))
+    return advisor.index_suggestions(_advisor_slow(spark, dataset_dir, flt))
 
 
-def top_index_suggestions(spark: SparkSession, dataset_dir: str, limit: int = 10) -> DataFrame:
+def top_index_suggestions(spark: SparkSession, dataset_dir: str, limit: int = 10, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.top_index_suggestions(_advisor_slow(spark, dataset_dir), limit)
+    return advisor.top_index_suggestions(_advisor_slow(spark, dataset_dir, flt), limit)
 
 
-def index_namespace_stats(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def index_namespace_stats(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.index_namespace_stats(_advisor_slow(spark, dataset_dir))
+    return advisor.index_namespace_stats(_advisor_slow(spark, dataset_dir, flt))
 
 
-def index_review_rows(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def index_review_rows(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.index_review_rows(_advisor_slow(spark, dataset_dir))
+    return advisor.index_review_rows(_advisor_slow(spark, dataset_dir, flt))
 
 
-def collscan_samples(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def collscan_samples(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.collscan_samples(_advisor_slow(spark, dataset_dir))
+    return advisor.collscan_samples(_advisor_slow(spark, dataset_dir, flt))
 
 
-def index_advisor_summary(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def index_advisor_summary(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None) -> DataFrame:
     from slowscope.operators import advisor
 
-    return advisor.index_advisor_summary(_advisor_slow(spark, dataset_dir))
+    return advisor.index_advisor_summary(_advisor_slow(spark, dataset_dir, flt))
 
 
 # --- exports -------------------------------------------------------------------------
@@ -421,12 +424,12 @@ def export_trend_analysis(spark: SparkSession, dataset_dir: str, grouping: str =
     )
 
 
-def export_index_advice(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_index_advice(spark: SparkSession, dataset_dir: str, flt: SlowQueryFilter | None = None, out_dir: str | None = None) -> DataFrame:
     """Per-collection suggestions with commands, and the review rows, as one JSON export (long form)."""
     from slowscope.operators import advisor
     from slowscope.plans.exports import write_export
 
-    slow = T.slow_queries(spark, dataset_dir)
+    slow = _advisor_slow(spark, dataset_dir, flt)
     sugg = advisor.index_suggestions(slow).select(
         F.lit("suggestion").alias("record_type"), "namespace", "rank", "spec", "index_keys", "command", "priority",
         "justification", "occurrences", "impact_score",
@@ -440,7 +443,7 @@ def export_index_advice(spark: SparkSession, dataset_dir: str, out_dir: str | No
         F.lit(None).cast("string").alias("justification"), F.lit(None).cast("bigint").alias("occurrences"),
         F.lit(None).cast("bigint").alias("impact_score"), "file_id", "line_number", "reason", "query_text",
     )
-    params = {"time_filter": "ts_epoch > 0", "exclude_system": True}
+    params = {"filters": replace(flt or SlowQueryFilter(), exclude_system=True), "time_filter": "ts_epoch > 0"}
     return write_export(spark, sugg.unionByName(reviews), _out(spark, out_dir, "export_index_advice"), params, single_file=False)
 
 
