@@ -16,6 +16,10 @@ Groups of copies are never expanded into all their pairs:
   that are still in different groups;
 * that join also compares parity bits: every shingle flips one bit of its set's
   signature, so two sets differ in at least as many shingles as bits.
+
+Similar sets always end up in one group. Links are therefore counted group by
+group: large groups are cut into parts, each pair of parts is compared in one
+task by a matrix product, and only counts leave it.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ from slowscope.llm.wordhash import MIX, hashed_words, pairs
 MATCHES = 4  # most shared prefix shingles that may be asked for
 PARITY_WORDS = 16  # of 64 bits each
 CHECK_COST = 20  # of comparing two sets, in postings read
+PART_SHINGLES = 500_000  # of a group's part, which is compared with another at once
+SET_COST = 1000  # of handling a set, in shingles
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,13 +152,63 @@ def similar(pairs_of_nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return stored(pairs_of_nodes.join(of("a", "left"), "a").join(of("b", "right"), "b").mapInPandas(check, "a long, b long"), "links")
 
 
+def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many elements every two of ``sets`` share; those of a set with itself are not all counted."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = n > 1
+    row, place = row[common[place]], (np.cumsum(common) - 1)[place[common[place]]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)  # exact up to 2**24
+    for start in range(0, int(common.sum()), columns):
+        i, j = np.searchsorted(place, (start, start + columns))
+        has = np.zeros((len(sets), min(columns, int(common.sum()) - start)), np.float32)
+        has[row[i:j], place[i:j] - start] = 1
+        shared += has @ has.T
+    return shared
+
+
+def count_partners(named: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``node, partners``: how many documents have a similar, but not equal, set.
+
+    ``named (node, component, copies)`` tells each node's group and its number of documents.
+    """
+    weight = F.col("size") + SET_COST
+    members = named.select("node", "component", "copies").join(nodes.select("node", "size"), "node")
+    groups = stored(members.groupBy("component").agg(F.count("*").alias("n"), F.sum(weight).alias("weight")).where("n > 1"), "linked-groups")
+    parts = F.ceil(F.col("weight") / PART_SHINGLES)
+    buckets = 16 * (groups.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0] // PART_SHINGLES + 1)
+    placed = members.drop("size").join(groups.select("component", parts.alias("parts")), "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    met = placed.join(nodes.select("node", "shingles"), "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    ends = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    bucket = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.xxhash64("component", "low", "high"))
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (_, low, high), cell in rows.groupby(["component", "low", "high"]):
+            sets = [np.frombuffer(s, "<u8") for s in cell.shingles]
+            sizes, part = np.array([len(s) for s in sets]), cell.part.to_numpy()
+            shared = shared_counts(sets).astype(np.int64)
+            linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+            np.fill_diagonal(linked, False)
+            if low != high:
+                linked &= part[:, None] != part  # a part meets itself in another task
+            out.append(pd.DataFrame({"node": cell.node, "partners": linked @ cell.copies.to_numpy()}))
+        return pd.concat(out)
+
+    columns = ["component", "low", "high", "part", "node", "copies", "shingles"]
+    counted = ends.select(bucket.alias("bucket"), *columns).groupBy("bucket").applyInPandas(count, "node long, partners long")
+    return counted.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group all rows of ``docs``: ``doc_id, text_key, n_shingles, group_key, component_id, n_links``.
 
     ``docs`` has the columns of ``common.texts``. Documents are linked when they share at least ``percent`` % of their joint
     shingles of ``width`` words; ``component_id`` is the least id that can be
     reached over links. Rows without words or without id are alone. ``n_links``
-    counts the links by which the document's text was joined to its group.
+    counts all other documents that a document is linked to, exact copies too.
     """
     rows = candidate_sets(docs, width, percent)
     nodes = stored(rows.where("prefix is not null").dropDuplicates(["node"]).drop("doc_id", "text_key"), "nodes")
@@ -186,10 +242,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     candidates = met.agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("need")).where("n >= need").select("a", "b")
     links = stored(first_links.unionByName(similar(candidates, nodes, percent)), "links")
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    named = rows.select("doc_id", "node", "size").where("size > 0 and doc_id is not null").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_node = named.select("node", "component").distinct().join(least, "component").select("node", "component", "component_id").join(ends, "node", "left")
+    used = rows.where("size > 0 and doc_id is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    named = stored(used.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "named-nodes")
+    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    of_node = named.join(least, "component").join(count_partners(named, nodes, percent), "node", "left").select("node", "component", "component_id", n_links.alias("n_links"))
     alone = (F.col("size") == 0) | F.col("doc_id").isNull()
     return rows.select("doc_id", "text_key", "node", "size").join(of_node, "node", "left").select(
         "doc_id",
@@ -197,7 +254,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.col("size").cast("long").alias("n_shingles"),
         F.when(~alone, F.col("component")).alias("group_key"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+        F.when(alone, F.lit(0).cast("long")).otherwise(F.col("n_links")).alias("n_links"),
     )
 
 

@@ -98,6 +98,23 @@ def test_near_duplicates(spark, rows):
     assert sorted(kept, key=str) == sorted([*{g for g in group.values() if g not in (None, 8, 9)}, None, 8, 9], key=str)
 
 
+@pytest.mark.parametrize("part_shingles", [500_000, 20_000])
+def test_links_of_near_duplicates_are_all_counted(spark, rows, monkeypatch, part_shingles):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part_shingles)  # the smaller one cuts the large group into parts
+    base = [f"w{k}" for k in range(60)]
+    group = [(1000 + i, " ".join(base[:i] + [f"own{i}"] + base[i + 1 :])) for i in range(50)]
+    docs = rows + group + [(2000, group[7][1]), (2001, group[7][1]), (None, group[8][1])]
+    got = near_duplicates.near_duplicates(texts(frame(spark, docs)), width=3, percent=85).select("doc_id", "n_links").collect()
+    sets = []
+    for i, text in docs:
+        w = (text or "").lower().split()
+        sets.append((i, {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w and i is not None else set()))
+    linked = lambda a, b: bool(a and b) and 100 * len(a & b) >= 85 * len(a | b)
+    expected = [(i, sum(linked(a, b) for k, (_, b) in enumerate(sets) if k != at)) for at, (i, a) in enumerate(sets)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert max(n for _, n in expected) > 10
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (60, 60)], "a long, b long")
     assert {tuple(r) for r in components.components(edges).collect()} == {(i, 0) for i in range(21)} | {(40, 40), (50, 40)}
