@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slowscope.llm.common import LOWER, UPPER, broadcast_if_small, read, stored, texts
+from slowscope.llm.tally import with_ids, without_marks
 
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 SHINGLE = 3
@@ -55,7 +56,7 @@ def item_shingles(items: DataFrame, window: int) -> DataFrame:
 def find_seeds(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Positions of the wanted shingles in all documents. Shingles shorter than usual are only formed if wanted."""
     widths = [r.width for r in wanted.select("width").distinct().collect()]  # at most SHINGLE numbers
-    split = docs.where("doc_id is not null").select("doc_id", "text_key", words(F.col("text")).alias("words"))
+    split = docs.select("doc_id", "text_key", words(F.col("text")).alias("words"))
     hashes = broadcast_if_small(wanted.select("shingle").distinct())
     found = None
     for n in widths or [SHINGLE]:
@@ -69,9 +70,10 @@ def copied_words(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFra
 
     ``docs`` has the columns of ``common.texts``. A run covers at least
     ``window`` consecutive item words, or the whole item if it is shorter.
+    Documents without id are searched too.
     """
     wanted = stored(item_shingles(items, window), "item-shingles")
-    seeds = stored(find_seeds(docs, wanted), "seeds")
+    seeds = stored(find_seeds(with_ids(docs), wanted), "seeds")
     # A window of which one shingle occurs nowhere cannot occur: an inner join on counts is enough.
     rarity = seeds.groupBy("shingle").agg(F.count("*").alias("seen"))
     ranked = wanted.join(rarity, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
@@ -90,7 +92,7 @@ def copied_words(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFra
     matched = aligned.join(candidates, place, "left_semi")
     run = F.col("pos") - F.row_number().over(Window.partitionBy(*place).orderBy("pos"))
     runs = matched.withColumn("run", run).groupBy(*place, "run", "width", "need").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-    return runs.where("last - first + 1 >= need").select("doc_id", "text_key", "item_id", "first", (F.col("last") + F.col("width") - 1).alias("last"))
+    return without_marks(runs.where("last - first + 1 >= need").select("doc_id", "text_key", "item_id", "first", (F.col("last") + F.col("width") - 1).alias("last")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
@@ -98,16 +100,17 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_share
 
     Documents without words or hits are clean and list no items.
     """
-    runs = stored(copied_words(docs, items, window), "copied-runs")
+    runs = with_ids(stored(copied_words(docs, items, window), "copied-runs"))
     hit = runs.select("doc_id", "text_key", F.explode(F.sequence("first", "last")).alias("pos")).distinct()
     hits = hit.groupBy("doc_id", "text_key").agg(F.count("*").alias("n_hit"))
     named = runs.select("doc_id", "text_key", "item_id").distinct().groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
-    counted = docs.withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
+    counted = with_ids(docs).withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
     joined = counted.join(hits.join(named, ["doc_id", "text_key"]), ["doc_id", "text_key"], "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return joined.select(
+    found = joined.select(
         *docs.columns, "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), ((n_hit > 0) & (n_hit >= F.lit(min_share).cast("decimal(6,5)") * F.col("n_words"))).alias("contaminated")
     )
+    return without_marks(found)
 
 
 def decontaminate(spark: SparkSession, dataset_dir: str) -> DataFrame:

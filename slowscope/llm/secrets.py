@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slowscope.llm.common import read, stored, texts
+from slowscope.llm.tally import with_ids, without_marks
 
 #: Name, pattern, group that must be long enough, least length of that group.
 PATTERNS = (
@@ -83,24 +84,24 @@ def find_secrets(docs: DataFrame, threshold: float = 2.5, sample: int = 5000) ->
     A string that overlaps a pattern's span is not reported again; others of
     kind ``random`` score above ``threshold``. At most ``sample`` secrets and
     ``sample`` texts train the models; without any secret, only patterns are
-    reported.
+    reported. Documents without id are searched too.
     """
-    docs = docs.where("doc_id is not null")
+    docs = with_ids(docs)
     parts = [spans(docs, *p) for p in PATTERNS]
     known = stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "pattern-spans")
     strings = stored(spans(docs, "random", STRINGS), "long-strings")
     secrets = known.select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(sample)
     digests = secrets.select(F.rtrim(F.base64(F.unhex(F.sha2("value", 256))), F.lit("=")).alias("value"))
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    words = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_]{6,}\b"), F.lit(0))).alias("value"))
+    chosen = docs.select("doc_id", "text_key").distinct().orderBy(F.xxhash64("doc_id", "text_key"), "doc_id", "text_key").limit(sample)
+    words = docs.join(F.broadcast(chosen), ["doc_id", "text_key"], "left_semi").select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_]{6,}\b"), F.lit(0))).alias("value"))
     if known.isEmpty():
-        return known
+        return without_marks(known)
     ratios = character_ratios(secrets.unionByName(digests).withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False))))
     varied = F.size(F.array_distinct(F.split("value", ""))) >= 10  # no rulers or runs of zeros
     random = strings.where(varied & (randomness(F.col("value"), ratios) > threshold)).alias("r")
     taken = known.select("doc_id", "text_key", F.col("start").alias("a"), F.col("stop").alias("b"))
     fresh = random.join(taken, (F.col("r.doc_id") == taken.doc_id) & (F.col("r.text_key") == taken.text_key) & (F.col("start") < F.col("b")) & (F.col("a") < F.col("stop")), "left_anti")
-    return known.unionByName(fresh)
+    return without_marks(known.unionByName(fresh))
 
 
 def scan_secrets(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -110,9 +111,10 @@ def scan_secrets(spark: SparkSession, dataset_dir: str) -> DataFrame:
     place = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "stop").alias("span"))
     count = lambda kind: F.count(F.when(F.col("kind") == kind, 1))
     listed = lambda base: F.array_join(F.transform(F.filter(F.sort_array("places"), lambda p: (p["order"] < 4) | F.lit(not base)), lambda p: p["span"]), ",")
-    found = find_secrets(docs).groupBy("doc_id", "text_key").agg(*[count(k).alias(f"n_{k}") for k, *_ in PATTERNS], F.collect_list(place).alias("places"))
+    found = with_ids(find_secrets(docs)).groupBy("doc_id", "text_key").agg(*[count(k).alias(f"n_{k}") for k, *_ in PATTERNS], F.collect_list(place).alias("places"))
     spans_of = found.select("doc_id", "text_key", "n_assign", "n_access", "n_hex", listed(True).alias("base"), listed(False).alias("spans"))
     zero = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
-    return docs.drop("text").join(spans_of, ["doc_id", "text_key"], "left").select(
+    counted = with_ids(docs.drop("text")).join(spans_of, ["doc_id", "text_key"], "left").select(
         "doc_id", zero("n_assign"), zero("n_access"), zero("n_hex"), F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans")
     )
+    return without_marks(counted)

@@ -129,6 +129,16 @@ def test_decontamination_of_short_and_long_items(spark):
     }
 
 
+def test_documents_without_id_are_searched(spark, tmp_path):
+    passage = " ".join(f"p{k}" for k in range(20))
+    # The credential is made up for the test.
+    docs = [(None, passage), (None, "token=Zk39dkeWq01x9"), (None, "nothing here"), (1, "nothing here")]
+    found = decontaminate.contamination(carried(frame(spark, docs)), spark.createDataFrame([(5, passage)], "item_id long, text string"))
+    assert sorted((str(r.doc_id), r.text, r.n_hit, r.contaminated) for r in found.collect()) == sorted((str(i), text, 20 * (text == passage), text == passage) for i, text in docs)
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((str(r.doc_id), r.n_assign) for r in secrets.scan_secrets(spark, str(tmp_path)).collect()) == [("1", 0), ("None", 0), ("None", 0), ("None", 1)]
+
+
 def test_packing_places_every_piece_once(spark):
     sizes = [(i, (i * 37) % 95 + 1) for i in range(200)] + [(1000, 250), (None, 5), (1001, None), (1002, 0)]
     packed = packing.pack(spark.createDataFrame(sizes, "doc_id long, n long"), "n", (32, 64, 100)).collect()
