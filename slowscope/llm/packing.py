@@ -2,7 +2,7 @@
 
 Variable-capacity best fit: pieces are placed longest first into the open bin
 that they fill best. If none has room, a new bin is opened in the size that
-costs least for what can still be put into it, and at the end every bin
+costs least a token when filled with pieces still unplaced, and at the end every bin
 shrinks to the smallest permitted length that holds its contents. Pieces are
 dealt evenly over shards of bounded size, which are packed side by side; with
 thousands of pieces in a shard, sharding costs next to no room.
@@ -11,6 +11,7 @@ thousands of pieces in a shard, sharding costs next to no room.
 from __future__ import annotations
 
 import bisect
+from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
@@ -27,6 +28,28 @@ def sequence_cost(length: int) -> float:
     return length * (1 + length / 65536)
 
 
+class Unplaced:
+    """How many pieces of each size are still to be placed."""
+
+    def __init__(self, sizes: list[int]):
+        self.count = Counter(sizes)
+        self.sizes = sorted(self.count)
+
+    def remove(self, size: int) -> None:
+        self.count[size] -= 1
+        if not self.count[size]:
+            self.sizes.pop(bisect.bisect_left(self.sizes, size))
+
+    def fill(self, room: int) -> int:
+        """Tokens that fit into ``room`` when the largest fitting pieces go first."""
+        full, at = 0, len(self.sizes)
+        while at := bisect.bisect_right(self.sizes, room - full, 0, at):
+            at -= 1
+            size = self.sizes[at]
+            full += size * min(self.count[size], (room - full) // max(1, size))
+        return full
+
+
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callable[[int], float] = sequence_cost) -> tuple[list[tuple[int, int]], list[int]]:
     """Pack ``sizes``: for each piece its (bin, offset), and the length of every bin.
 
@@ -37,20 +60,20 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callabl
     places: list[tuple[int, int]] = [(0, 0)] * len(sizes)
     used: list[int] = []
     free: list[tuple[int, int]] = []  # (room, bin), sorted
-    rest = sum(sizes)
+    unplaced = Unplaced(sizes)
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[i]
+        unplaced.remove(size)
         at = bisect.bisect_left(free, (size, -1))
         if at < len(free):
             room, b = free.pop(at)
         else:
             # Room beyond this piece is worth something only as far as other pieces are left to fill it.
-            room = min((n for n in lengths if n >= size), key=lambda n: (cost(n) / max(1, min(n, rest)), n))
+            room = min((n for n in lengths if n >= size), key=lambda n: (cost(n) / max(1, size + unplaced.fill(n - size)), n))
             b = len(used)
             used.append(0)
         places[i] = (b, used[b])
         used[b] += size
-        rest -= size
         if room > size:
             bisect.insort(free, (room - size, b))
     return places, [next(n for n in lengths if n >= u) for u in used]

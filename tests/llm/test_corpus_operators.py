@@ -154,6 +154,13 @@ def test_packing_places_every_piece_once(spark):
     assert sum(r.size for r in packed) == sum(n or 0 for _, n in sizes) and sum(r.doc_id == 1000 for r in packed) == 3
 
 
+def test_pieces_over_half_the_smallest_length_share_longer_bins():
+    sizes = [1100] * 2000
+    places, bins = packing.best_fit(sizes)
+    assert len(places) == 2000 and sum(sizes) > 0.9 * sum(bins)
+    assert sum(map(packing.sequence_cost, bins)) < 1.25 * sum(sizes)
+
+
 def test_scores_beat_single_words_on_held_out_text(spark, rows):
     docs = frame(spark, rows).select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out")).fillna({"held_out": False})
     got = lm_score.score_texts(docs).collect()
