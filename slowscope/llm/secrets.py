@@ -4,8 +4,8 @@ Three patterns find assignments, access keys and hex strings. Credentials of
 other forms are told from ordinary identifiers by two character Markov models,
 one of random strings and one of identifiers: the mean log-likelihood ratio of
 a string's character pairs. The models learn from a bounded sample: secrets
-that the patterns found and Base64 digests of them, which cover mixed-case
-alphabets, against words of the same texts.
+that the patterns found and Base64 digests of numbers, which cover mixed-case
+alphabets and are there without any such secret, against words of the same texts.
 
 Everything runs in SQL expressions. Positions come from the lengths of matches
 and of the text between them, so texts are never moved or cut by hand.
@@ -83,21 +83,18 @@ def find_secrets(docs: DataFrame, threshold: float = 2.5, sample: int = 5000) ->
 
     A string that overlaps a pattern's span is not reported again; others of
     kind ``random`` score above ``threshold``. At most ``sample`` secrets and
-    ``sample`` texts train the models; without any secret, only patterns are
-    reported. Documents without id are searched too.
+    ``sample`` texts train the models. Documents without id are searched too.
     """
     docs = with_ids(docs)
     parts = [spans(docs, *p) for p in PATTERNS]
     known = stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "pattern-spans")
     strings = stored(spans(docs, "random", STRINGS), "long-strings")
     secrets = known.select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(sample)
-    digests = secrets.select(F.rtrim(F.base64(F.unhex(F.sha2("value", 256))), F.lit("=")).alias("value"))
+    digests = docs.sparkSession.range(sample).select(F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("=")).alias("value"))
     chosen = docs.select("doc_id", "text_key").distinct().orderBy(F.xxhash64("doc_id", "text_key"), "doc_id", "text_key").limit(sample)
     words = docs.join(F.broadcast(chosen), ["doc_id", "text_key"], "left_semi").select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_]{6,}\b"), F.lit(0))).alias("value"))
-    if known.isEmpty():
-        return without_marks(known)
     ratios = character_ratios(secrets.unionByName(digests).withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False))))
-    varied = F.size(F.array_distinct(F.split("value", ""))) >= 10  # no rulers or runs of zeros
+    varied = 2 * F.size(F.array_distinct(_pairs(F.col("value")))) >= F.least(F.length("value") - 1, F.lit(32))  # no rulers or runs of zeros
     random = strings.where(varied & (randomness(F.col("value"), ratios) > threshold)).alias("r")
     taken = known.select("doc_id", "text_key", F.col("start").alias("a"), F.col("stop").alias("b"))
     fresh = random.join(taken, (F.col("r.doc_id") == taken.doc_id) & (F.col("r.text_key") == taken.text_key) & (F.col("start") < F.col("b")) & (F.col("a") < F.col("stop")), "left_anti")

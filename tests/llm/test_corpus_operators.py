@@ -190,6 +190,14 @@ def test_secrets_and_random_strings(spark):
     assert {(r.doc_id, r.kind, r.start, r.stop) for r in found} == {(1000, "random", 2, 30), (1001, "assign", 0, 25)}
 
 
+def test_random_strings_of_few_characters_without_known_secrets(spark):
+    # The keys are made up for the test; the first has seven different characters.
+    docs = [(i, "plain_words and other ordinary_identifiers of common training text") for i in range(50)]
+    docs += [(1000, "A7F3A97C3F71C9AF"), (1001, "x9KfQ2mZ7Lr4TbW8vNc3YpH6"), (1002, "=" * 40), (1003, "X9" * 12), (1004, "ordinary_identifiers_of_text")]
+    found = secrets.find_secrets(texts(frame(spark, docs))).collect()
+    assert {(r.doc_id, r.kind) for r in found} == {(1000, "random"), (1001, "random")}
+
+
 def test_toxicity_learns_words_from_noisy_labels(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(80)]
