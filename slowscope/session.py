@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "slowscope", shuffle_partitions: int = 8) -> SparkSession:
@@ -56,3 +56,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, kind: str) -> str:
     """A fresh, unique output folder under the shared working folder."""
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to the shared working folder and read it back.
+
+    The copy cuts the lineage: it survives lost executors, and later steps
+    that use it twice do not compute it twice.
+    """
+    path = new_output_path(df.sparkSession, kind)
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
