@@ -44,8 +44,8 @@ def running(rows: DataFrame, group: list[str], **totals: tuple[str, str]) -> Dat
     earlier = Window.partitionBy("_group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun in an earlier one.
     split = rows.groupBy("part").agg(F.min_by("_group", "at").alias("_group")).select("_group").distinct()
-    by_part = rows.groupBy("part", "_group").agg(*[f.alias(name) for name, f in fold.items()])
-    carried = by_part.join(F.broadcast(split), "_group").select(
+    by_part = rows.join(F.broadcast(split), "_group").groupBy("part", "_group").agg(*[f.alias(name) for name, f in fold.items()])
+    carried = by_part.select(
         "part", "_group", *[getattr(F, kind)(name).over(earlier).alias(f"_{name}") for name, (kind, _) in totals.items()]
     )
     local = rows.select("*", *[f.over(here).alias(name) for name, f in fold.items()])
