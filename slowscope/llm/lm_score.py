@@ -94,7 +94,7 @@ def score_texts(docs: DataFrame, block_chars: int = 4_000_000) -> DataFrame:
             used = ~np.asarray(b.held_out, bool)[g.doc]
             word, pair = totals_of(rows, 1), totals_of(rows, 2)
             own = _own(g.doc, g.word)
-            context = word[g.before] - np.where(g.before == g.word, own, 1)
+            context = word[g.before] - np.r_[1, own[:-1]]  # a text has one end, which precedes the next text's first word
             p_pair = np.maximum(pair[g.pair] - _own(g.doc, g.pair), 0) / np.maximum(context, 1)
             p_word = np.maximum(word[g.word] - own, 0) / max(tokens, 1)
             cell = lambda p: np.where(p > 0, np.round(-4 * np.log(np.maximum(p, 1e-300))), ABSENT).astype(np.int64)

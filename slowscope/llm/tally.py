@@ -91,13 +91,27 @@ def ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(hashes >> np.uint64(40), np.arange(parts + 1, dtype=np.uint64) * np.uint64(1 << 24) // np.uint64(parts))
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as bytes: one each, but nine from 255 on."""
+    large = counts >= 255
+    return np.array([len(counts)], "<i8").tobytes() + np.where(large, 255, counts).astype(np.uint8).tobytes() + counts[large].astype("<i8").tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    """Undo ``pack_counts``."""
+    n = int(np.frombuffer(packed, "<i8", 1)[0])
+    counts = np.frombuffer(packed, np.uint8, n, 8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(packed, "<i8", -1, 8 + n)
+    return counts
+
+
 def tally(blocks: DataFrame, items: Callable[[pd.Series], Iterable[tuple[int, np.ndarray, np.ndarray]]], parts: int, key_bytes: dict[int, int] | None = None) -> DataFrame:
     """Totals over all blocks for the items of each.
 
     ``items(block)`` yields ``(kind, hashes, counts)`` with sorted distinct
     64-bit hashes. Of a hash, the low six bytes travel, or ``key_bytes[kind]``;
     with the counting task they tell items apart, and a rare clash adds two totals.
-    Rows hold packed 32-bit ``totals`` for a range of a block's hashes; the sums
+    Rows hold packed ``totals`` (see ``pack_counts``) for a range of a block's hashes; the sums
     of ``items`` and ``distinct`` by kind are those of all items counted.
     """
 
@@ -108,8 +122,8 @@ def tally(blocks: DataFrame, items: Callable[[pd.Series], Iterable[tuple[int, np
             for _, block in batch.iterrows():
                 for kind, hashes, counts in items(block):
                     keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : width(kind)]
-                    counts, at = counts.astype("<u4"), ranges(hashes, parts)
-                    rows = [(block.block, kind, p, keys[i:j].tobytes(), counts[i:j].tobytes()) for p, (i, j) in enumerate(zip(at, at[1:])) if i < j]
+                    at = ranges(hashes, parts)
+                    rows = [(block.block, kind, p, keys[i:j].tobytes(), pack_counts(counts[i:j])) for p, (i, j) in enumerate(zip(at, at[1:])) if i < j]
                     yield pd.DataFrame(rows, columns=["block", "kind", "part", "keys", "counts"])
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
@@ -118,12 +132,14 @@ def tally(blocks: DataFrame, items: Callable[[pd.Series], Iterable[tuple[int, np
         keys = np.zeros((len(raw), 8), np.uint8)
         keys[:, :size] = raw
         distinct, place = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        sums = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), "<u4"), len(distinct))
-        packed = np.minimum(sums, 2**32 - 1).astype("<u4")[place]
+        counts = np.concatenate([unpack_counts(c) for c in rows["counts"]])
+        # Sums of doubles are exact to 2^53; the upper and lower halves of larger counts are added apart.
+        sums = np.bincount(place, counts & 0xFFFFFFFF, len(distinct)).astype(np.int64) + (np.bincount(place, counts >> 32, len(distinct)).astype(np.int64) << 32)
+        totals = sums[place]
         ends = np.cumsum(rows["keys"].str.len() // size)
         first = np.arange(len(rows)) == 0
         return rows[["block", "kind", "part"]].assign(
-            totals=[packed[i:j].tobytes() for i, j in zip(np.r_[0, ends[:-1]], ends)],
+            totals=[pack_counts(totals[i:j]) for i, j in zip(np.r_[0, ends[:-1]], ends)],
             items=np.where(first, int(sums.sum()), 0),
             distinct=np.where(first, int((sums > 0).sum()), 0),
         )
@@ -135,7 +151,7 @@ def tally(blocks: DataFrame, items: Callable[[pd.Series], Iterable[tuple[int, np
 def totals_of(rows: pd.DataFrame, kind: int) -> np.ndarray:
     """A block's totals of one kind, in the order of its sorted hashes."""
     mine = rows[rows["kind"] == kind].sort_values("part")
-    return np.frombuffer(b"".join(mine["totals"]), "<u4").astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack_counts, mine["totals"])])
 
 
 def corpus_size(totals: DataFrame, kind: int) -> tuple[int, int]:

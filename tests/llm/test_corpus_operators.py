@@ -1,13 +1,15 @@
 """Corpus operators against brute force, on small made-up texts with odd rows."""
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slowscope.llm import components, decontaminate, line_dedup, lm_score, near_duplicates, neighbours, packing, repeats, resample, secrets, toxicity
+from slowscope.llm import components, decontaminate, line_dedup, lm_score, near_duplicates, neighbours, packing, repeats, resample, secrets, tally, toxicity
 from slowscope.llm.common import carried, texts
 
 LINE = "a line that several documents share"
@@ -154,6 +156,12 @@ def test_packing_places_every_piece_once(spark):
     assert sum(r.size for r in packed) == sum(n or 0 for _, n in sizes) and sum(r.doc_id == 1000 for r in packed) == 3
 
 
+def test_pieces_without_id_are_spread(spark):
+    packed = packing.pack(spark.createDataFrame([(None, 30)] * 4000, "doc_id long, n long"), "n", (64, 100), shard_pieces=500)
+    counts = [r["count"] for r in packed.groupBy(F.shiftright("bin_id", 32)).count().collect()]
+    assert sum(counts) == 4000 and len(counts) == 9 and max(counts) < 700
+
+
 def test_pieces_over_half_the_smallest_length_share_longer_bins():
     sizes = [1100] * 2000
     places, bins = packing.best_fit(sizes)
@@ -161,6 +169,32 @@ def test_pieces_over_half_the_smallest_length_share_longer_bins():
     assert sum(map(packing.sequence_cost, bins)) < 1.25 * sum(sizes)
 
 
+def test_counts_and_totals_of_any_size():
+    counts = np.array([0, 1, 254, 255, 256, 2**32, 2**40 + 3])
+    assert tally.unpack_counts(tally.pack_counts(counts)).tolist() == counts.tolist()
+    assert tally.unpack_counts(tally.pack_counts(counts[:0])).tolist() == []
+
+
+def test_totals_pass_32_bits(spark):
+    def items(block):
+        yield 1, np.array([5, 1 << 63], np.uint64), np.array([2**32 - 1, 3])
+
+    blocks = spark.createDataFrame([(1,), (2,), (3,)], "block long")
+    got = tally.tally(blocks, items, 2)
+    assert tally.totals_of(got.where("block = 2").toPandas(), 1).tolist() == [3 * (2**32 - 1), 9]
+    assert tally.corpus_size(got, 1) == (3 * (2**32 - 1) + 9, 2)
+
+
+def test_base_scores_equal_brute_force(spark, rows):
+    docs = frame(spark, rows).withColumn("held_out", F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False)))
+    tokens = lambda text: (text or "").lower().split() + [None]
+    train = Counter(t for i, text in rows if i is None or i % 4 for t in tokens(text))
+    base = lambda text: sum(math.log10((train[t] + 0.1) / (train.total() + 0.1 * (len(train) + 1))) for t in tokens(text))
+    got = [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in lm_score.score_texts(docs, block_chars=2000).collect()]
+    expected = [(i, len(tokens(t)), sum(train[w] > 0 for w in tokens(t)), train.total(), round(base(t), 6)) for i, t in rows]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_scores_beat_single_words_on_held_out_text(spark, rows):
     docs = frame(spark, rows).select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out")).fillna({"held_out": False})
     got = lm_score.score_texts(docs).collect()
@@ -169,12 +203,32 @@ def test_scores_beat_single_words_on_held_out_text(spark, rows):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_most_neighbours_are_found_without_searching_everything(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.search(vectors, vectors.where("vec_id % 50 = 0"), k=10).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    distance = lambda q: np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+    wanted = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(distance(q))[1:11]}
+    assert len(found) == len(wanted) and 0.9 * len(wanted) <= len(found & wanted) < len(wanted)
+    assert all(abs(r.score - distance(r.query_id)[r.vec_id]) < 1e-12 for r in got)
+
+
+def test_neighbours_of_single_numbers_and_of_nothing(spark):
+    schema = "vec_id long, embedding array<double>"
+    line = neighbours.usable(spark.createDataFrame([(i, [float(i * i + 1)]) for i in range(9)], schema))
+    assert [r.vec_id for r in neighbours.search(line, line.where("vec_id = 5"), k=2).orderBy("rank").collect()] == [4, 6]
+    nothing = spark.createDataFrame([], schema)
+    assert neighbours.search(nothing, nothing).count() == 0
+
+
 def test_neighbours_are_exact_on_small_tables(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(150)]
     vectors += [(i, vectors[3][1]) for i in range(200, 230)] + [(300, None), (301, [0.0] * 6), (302, [float("nan")] * 6), (None, [1.0] * 6), (3, vectors[3][1])]
     usable = neighbours.usable(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
-    got = neighbours.search(usable, usable.where("vec_id in (0, 3, 210)"), k=5).collect()
+    got = neighbours.search(usable, usable.where("vec_id in (0, 3, 210)"), k=5, share=1).collect()
     found = {(r.query_id, r["rank"]): r.vec_id for r in got}
     known = {r.vec_id: np.array(r.embedding) for r in usable.collect()}
     for query in (0, 3, 210):
@@ -215,11 +269,21 @@ def test_toxicity_learns_words_from_noisy_labels(spark):
 
 def test_resampling_prefers_the_target(spark):
     docs = [(i, ("good words here " if i % 2 else "poor stuff there ") * 5) for i in range(200)] + [(500, None)]
-    marked = frame(spark, docs).select("doc_id", "text", (F.col("doc_id").isin(list(range(1, 60, 2)))).alias("target"))
-    chosen = [r for r in resample.resample(marked, share=0.4).collect() if r.selected]
+    made = frame(spark, docs)
+    chosen = [r for r in resample.resample(made, made.where("doc_id < 60 and doc_id % 2 = 1"), share=0.4).collect() if r.selected]
     assert len(chosen) == 81 and all(r.doc_id % 2 or r.doc_id == 500 for r in chosen)
 
 
+def test_importance_is_the_ratio_of_two_models(spark):
+    docs = [(1, "a b"), (2, "a c a"), (None, "b"), (None, "c c"), (3, None)]
+    got = resample.resample(frame(spark, docs), frame(spark, docs[:1]), buckets=1 << 20).collect()
+    grams = lambda text: [*(w := (text or "").split()), *zip(w, w[1:])]
+    raw, wanted = Counter(g for _, t in docs for g in grams(t)), Counter(grams("a b"))
+    ratio = lambda g: math.log((wanted[g] + 1) / (3 + (1 << 20))) - math.log((raw[g] + 1) / (raw.total() + (1 << 20)))
+    assert sorted(round(r.importance, 6) for r in got) == sorted(round(sum(map(ratio, grams(t))), 6) for _, t in docs)
+    assert len({r.sample_key - r.importance for r in got}) == 5  # rows without id have noise of their own
+
+
 def test_empty_tables(spark):
     docs = texts(no_rows(spark))
     assert line_dedup.keep_lines(docs, line_dedup.drop_bitmaps(docs)).count() == 0
@@ -227,6 +291,6 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicates(docs).count() == 0
     assert packing.pack(no_rows(spark).withColumn("n", F.lit(1)), "n").count() == 0
     assert lm_score.score_texts(no_rows(spark).withColumn("held_out", F.lit(False))).count() == 0
-    assert resample.resample(no_rows(spark).withColumn("target", F.lit(True))).count() == 0
+    assert resample.resample(no_rows(spark), no_rows(spark)).count() == 0
     assert secrets.find_secrets(docs).count() == 0
     assert decontaminate.contamination(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
