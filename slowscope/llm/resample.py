@@ -1,10 +1,10 @@
 """Selection of training text that resembles a target, by importance resampling.
 
 Two generative models count hashed words and word pairs: one over target
-text, one over all text. The log ratio of their probabilities, averaged over a
-document's words, is its importance. Gumbel noise added to scaled importances
-turns "take the k largest" into sampling k documents without replacement with
-probability in proportion to their weights.
+text, one over all text. The ratio of the probabilities that they give a document
+is its weight. Gumbel noise added to the logarithm of the weights turns "take
+the k largest" into sampling k documents without replacement with probability
+in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowscope.llm.common import read, stored
+from slowscope.llm.common import broadcast_if_small, read, stored
+from slowscope.llm.tally import with_ids, without_marks
 from slowscope.llm.wordhash import by_size, hashed_words, pairs
 
 
@@ -30,27 +31,24 @@ def features(texts: list[str | None], buckets: int) -> tuple[np.ndarray, np.ndar
 
 
 def count_features(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Counts (2, buckets): over all rows, and over rows where ``target`` is true."""
+    """How often words and word pairs of all rows of ``docs (text)`` fall into each bucket."""
 
     def count(batches):
-        totals = np.zeros((2, buckets), np.int64)
+        totals = np.zeros(buckets, np.int64)
         for batch in batches:
             for part in by_size(batch):
-                bucket, row = features(part.text.tolist(), buckets)
-                totals[0] += np.bincount(bucket, minlength=buckets)
-                totals[1] += np.bincount(bucket[part.target.to_numpy(bool)[row]], minlength=buckets)
-        yield pd.DataFrame({"bucket": np.arange(buckets), "raw": totals[0], "target": totals[1]})
-
-    partial = docs.mapInPandas(count, "bucket int, raw long, target long")
-    rows = partial.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    out = np.zeros((2, buckets))
-    out[:, rows.bucket] = rows[["raw", "target"]].to_numpy().T
+                totals += np.bincount(features(part.text.tolist(), buckets)[0], minlength=buckets)
+        yield pd.DataFrame({"bucket": np.arange(buckets), "n": totals})
+
+    rows = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(buckets)
+    out[rows.bucket] = rows.n
     return out
 
 
-def gumbel(key: Column, seed: int) -> Column:
+def gumbel(seed: int, *key: Column) -> Column:
     """Gumbel noise that depends on ``key`` and ``seed`` alone, so reruns agree."""
-    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") + 0.5) / float(1 << 53)
+    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11).cast("double") + 0.5) / float(1 << 53)
     return -F.log(-F.log(unit))
 
 
@@ -75,32 +73,33 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, share: float = 0.5, buckets: int = 10_000, sharpness: float = 50.0, seed: int = 0) -> DataFrame:
-    """Sample ``share`` of ``docs (doc_id, text, target)`` towards the rows marked as target.
+def resample(docs: DataFrame, target: DataFrame, share: float = 0.5, buckets: int = 10_000, seed: int = 0) -> DataFrame:
+    """Sample ``share`` of ``docs (doc_id, text)`` towards the texts of ``target (text)``.
 
-    Every row comes back with ``importance`` (mean log ratio a word),
+    Every row comes back with ``importance`` (log ratio of the two models),
     ``sample_key`` and ``selected``. Documents without words have importance
     0, like text that both models find equally likely. Rows that repeat an id
-    and text are selected together. Without target rows the sample is uniform.
+    and text are selected together. Without target text the sample is uniform.
     """
-    rows = docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    raw, target = count_features(rows, buckets)
-    ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets)) if target.sum() else np.zeros(buckets)
+    raw, wanted = count_features(docs, buckets), count_features(target, buckets)
+    ratio = np.log((wanted + 1) / (wanted.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets)) if wanted.any() else np.zeros(buckets)
 
     def weigh(batches):
         for batch in batches:
             for part in by_size(batch):
                 bucket, row = features(part.text.tolist(), buckets)
-                n = np.bincount(row, minlength=len(part))
-                yield pd.DataFrame({"doc_id": part.doc_id, "target": part.target, "importance": np.bincount(row, ratio[bucket], len(part)) / np.maximum(n, 1)})
+                yield pd.DataFrame({"doc_id": part.doc_id, "noise": part.noise, "importance": np.bincount(row, ratio[bucket], len(part))})
 
-    weighed = rows.mapInPandas(weigh, "doc_id long, target boolean, importance double")
-    keyed = stored(weighed.withColumn("sample_key", F.col("importance") * sharpness + gumbel(F.col("doc_id"), seed)), "importances")
+    noise = gumbel(seed, F.col("doc_id"), F.col("text")).alias("noise")
+    weighed = with_ids(docs).select("doc_id", "text", noise).mapInPandas(weigh, "doc_id long, noise double, importance double")
+    keyed = stored(without_marks(weighed).select("doc_id", "importance", (F.col("importance") + F.col("noise")).alias("sample_key")), "importances")
     least = kth_largest(keyed, "sample_key", math.ceil(share * keyed.count()))
     return keyed.withColumn("selected", F.col("sample_key") >= F.lit(least))
 
 
 def select_quality_text(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Half of all documents, drawn towards text like the rows labelled as good."""
-    good = read(spark, dataset_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct().withColumn("target", F.lit(True))
-    return resample(read(spark, dataset_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left"))
+    docs = read(spark, dataset_dir, "documents").select("doc_id", "text")
+    good = broadcast_if_small(stored(read(spark, dataset_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct(), "good-ids"))
+    sample = resample(docs, docs.join(good, "doc_id", "left_semi"))
+    return sample.join(good.withColumn("target", F.lit(True)), "doc_id", "left").fillna({"target": False})
