@@ -3,8 +3,9 @@
 Lines are compared by key: blanks stripped at both ends, A-Z lower-cased.
 Only hashes travel: each line becomes a 128-bit key hash with its document
 and position. The hashes are range-partitioned with documents and positions
-as secondary sort keys, so a very common line spreads over many partitions
-and each of them streams to a single (first, last) pair of holders. The
+as secondary sort keys. Each range is streamed in that order, in which a key's
+first document comes first; a key that goes on in the next range takes its
+first document along, so a very common line is the work of many tasks. The
 result is one compressed bitmap per document, not text.
 """
 
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowscope.llm.common import BLANKS, ascii_lower, read, stored, texts
+from slowscope.llm.common import BLANKS, ascii_lower, read, texts
+from slowscope.operators.sequence import in_order, running
 
 
 def line_hashes(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -33,10 +35,8 @@ def drop_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     bits: bit ``pos % 64`` of word ``pos / 64`` is set for a dropped line, and
     words without dropped lines are left out. Repeats inside one document stay.
     """
-    hashes = stored(line_hashes(docs, min_chars).repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos"), "line-hashes")
-    holders = hashes.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    repeated = holders.where("first_doc < last_doc").drop("last_doc")
-    gone = hashes.join(repeated, ["h1", "h2"]).where("doc_id > first_doc")
+    hashes = in_order(line_hashes(docs, min_chars), "h1", "h2", "doc_id", "pos")
+    gone = running(hashes, ["h1", "h2"], first_doc=("min", "doc_id")).where("doc_id > first_doc")
     words = gone.groupBy("doc_id", "text_key", F.expr("pos div 64").cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits")
     )
