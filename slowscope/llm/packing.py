@@ -4,7 +4,7 @@ Variable-capacity best fit: pieces are placed longest first into the open bin
 that they fill best. If none has room, a new bin is opened in the size that
 costs least a token when filled with pieces still unplaced, and at the end every bin
 shrinks to the smallest permitted length that holds its contents. Pieces are
-dealt evenly over shards of bounded size, which are packed side by side; with
+dealt evenly over shards of bounded size, whatever their ids, which are packed side by side; with
 thousands of pieces in a shard, sharding costs next to no room.
 """
 
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowscope.llm.common import read
+from slowscope.llm.common import read, stored
 
 LENGTHS = (2048, 4096, 8192, 16384)
 
@@ -93,8 +93,9 @@ def pack(docs: DataFrame, size: str, lengths: tuple[int, ...] = LENGTHS, shard_p
     pieces = whole.select("doc_id", "whole", F.explode(cuts).alias("doc_offset")).select(
         "doc_id", "doc_offset", F.least(F.col("whole") - F.col("doc_offset"), F.lit(top)).alias("size")
     )
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     shards = pieces.count() // shard_pieces + 1
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "doc_offset"), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).drop("row")
 
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id", "doc_offset"], ascending=[False, True, True], kind="stable")
