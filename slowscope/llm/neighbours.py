@@ -32,7 +32,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     If an id occurs again, its least vector counts. Vectors of another length
     than most take no part either.
     """
-    v = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null and size(embedding) > 1")
+    v = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null and size(embedding) > 0")
     sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)) & F.exists("embedding", lambda x: x != 0)
     one = v.where(sound).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     usual = one.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -41,6 +41,8 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def codebook(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Centroids of ``points`` by k-means from evenly spaced starting rows."""
+    if not points.shape[1]:  # the second half of vectors with one component
+        return points[:1]
     centres = np.unique(points, axis=0)
     centres = centres[np.linspace(0, len(centres) - 1, min(k, len(centres))).astype(int)]
     for _ in range(rounds):
@@ -82,13 +84,13 @@ def visit(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, enough: int) -
     return cells
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.4, least: int = 2000, centres: int = 64, sample: int = 20_000) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.6, centres: int = 64, sample: int = 20_000) -> DataFrame:
     """The ``k`` nearest vectors of every query: ``query_id, rank, vec_id, score`` (Euclidean distance).
 
     Both inputs have ``vec_id, embedding`` as from ``usable``; a query's own id
     is never among its neighbours. Ties go to the smaller id. Codebooks are
     fitted on at most ``sample`` vectors; all vectors are indexed. ``share`` of
-    the index, or ``least`` vectors if that is more, is ranked for each query: vectors without clusters need much of
+    the index, or a few times ``k`` vectors if that is more, is ranked for each query: vectors without clusters need much of
     it for a high recall, clustered ones far less.
     """
     spark = vectors.sparkSession
@@ -99,7 +101,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     fit = np.array([r.embedding for r in distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).collect()])
-    half = fit.shape[1] // 2
+    half = (fit.shape[1] + 1) // 2
     books = codebook(fit[:, :half], centres), codebook(fit[:, half:], centres)
     width = len(books[1])
 
@@ -122,7 +124,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0
             rows = []
             for query_id, query in zip(batch.vec_id, batch.embedding):
                 x = np.asarray(query)[None]
-                cells = np.array(visit(distances(x[:, :half], books[0])[0], distances(x[:, half:], books[1])[0], sizes, max(k + 1, least, math.ceil(share * n))))
+                cells = np.array(visit(distances(x[:, :half], books[0])[0], distances(x[:, half:], books[1])[0], sizes, max(4 * k, math.ceil(share * n))))
                 low, high = first[cells], last[cells]
                 shelves = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high)]))
                 rows += [(query_id, query, int(s), cells[(low <= s) & (s <= high)]) for s in shelves]

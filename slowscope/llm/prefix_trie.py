@@ -11,6 +11,8 @@ nor a very long conversation ends in one task.
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,9 +46,11 @@ def digest_of_ids(ends: DataFrame, chunk: int = 500) -> DataFrame:
 
     def join(batches):
         for batch in batches:
-            for key, rows in batch.groupby(KEY, sort=False):
-                ids = rows.conv_id.tolist()
-                yield pd.DataFrame([(*key, ids[i], ",".join(map(str, ids[i : i + chunk]))) for i in range(0, len(ids), chunk)], columns=[*KEY, "first", "ids"])
+            rows = []
+            for key, run in groupby(zip(batch.k1.tolist(), batch.k2.tolist(), batch.conv_id.tolist()), itemgetter(0, 1)):
+                ids = [conv for _, _, conv in run]
+                rows += [(*key, ids[i], ",".join(map(str, ids[i : i + chunk]))) for i in range(0, len(ids), chunk)]
+            yield pd.DataFrame(rows, columns=[*KEY, "first", "ids"])
 
     def digest(batches):
         key, sha = None, None

@@ -156,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_terms: i
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) to every row; a null text scores as an empty one."""
+    """Add ``score`` (0 to 1) to every row, in place of any such column; a null text scores as an empty one."""
 
     @F.pandas_udf("double")
     def toxicity(text: pd.Series) -> pd.Series:
