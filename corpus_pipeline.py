@@ -24,7 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFr
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """All documents, without lines that one with a smaller id has."""
     kept = line_dedup.keep_lines(carried(docs), line_dedup.drop_bitmaps(texts(docs)))
-    changed = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
+    changed = F.col("row").withField("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     return kept.select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
