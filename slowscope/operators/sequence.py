@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from slowscope.session import stored
 
 MERGE = {
-    "sum": lambda here, before: here + F.coalesce(before, F.lit(0)),
-    "bit_xor": lambda here, before: here.bitwiseXOR(F.coalesce(before, F.lit(0))),
+    "sum": lambda here, before: F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0)),
+    "bit_xor": lambda here, before: F.coalesce(here, F.lit(0)).bitwiseXOR(F.coalesce(before, F.lit(0))),
     "min": F.least,
     "max": F.greatest,
 }
@@ -31,8 +31,8 @@ def in_order(rows: DataFrame, *keys: str | Column, keep: list[str] | None = None
     return stored(placed.select(*(keep or rows.columns), "at", F.shiftright("at", 33).cast("int").alias("part")), "ordered")
 
 
-def running(rows: DataFrame, group: list[str], **totals: tuple[str, str]) -> DataFrame:
-    """Add totals over the rows of the same ``group`` up to and including each row.
+def running(rows: DataFrame, group: list[str], own: bool = True, **totals: tuple[str, str]) -> DataFrame:
+    """Add totals over the rows of the same ``group`` up to each row, with or without its ``own`` value.
 
     ``rows`` come from ``in_order`` with the columns of ``group`` as first keys.
     ``totals`` are written ``name=(kind, column)``, with a kind from ``MERGE``. A null in
@@ -40,7 +40,7 @@ def running(rows: DataFrame, group: list[str], **totals: tuple[str, str]) -> Dat
     """
     rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_"), *group))
     fold = {name: getattr(F, kind)(value) for name, (kind, value) in totals.items()}
-    here = Window.partitionBy("part", "_group").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    here = Window.partitionBy("part", "_group").orderBy("at").rowsBetween(Window.unboundedPreceding, 0 if own else -1)
     earlier = Window.partitionBy("_group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun in an earlier one.
     split = rows.groupBy("part").agg(F.min_by("_group", "at").alias("_group")).select("_group").distinct()
