@@ -9,6 +9,7 @@ input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slowscope.operators import extract as X
 from slowscope.plans import ingest as I
@@ -83,30 +84,65 @@ def _line_stream(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def _streamed(spark: SparkSession, dataset_dir: str, out_dir: str | None) -> str:
+    """Stream the dataset's log lines on top of its tables until all are read."""
+    from slowscope.sources import dataset
+    from slowscope.streaming import tail
+
+    out = out_dir or I.new_dataset_dir(spark)
+    dataset.start_from(spark, out, dataset_dir)
+    tail.start_tail(_line_stream(spark, dataset_dir), out, f"{out}/_checkpoint", available_now=True).awaitTermination()
+    return out
+
+
 def tail_server_logs(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the log lines into routed event tables until all input is read; report per file."""
-    from slowscope.session import new_output_path
+    """Stream the log lines into the event tables; report per file."""
+    from slowscope.streaming import tail
+
+    return tail.tail_report(spark, _streamed(spark, dataset_dir, out_dir))
+
+
+def live_workload_report(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load per namespace over the stored tables and the streamed log lines."""
     from slowscope.streaming import tail
 
-    out = out_dir or new_output_path(spark, "tail")
-    tail.use_rocksdb_state(spark)
-    query = tail.start_tail(_line_stream(spark, dataset_dir), out, f"{out}/_checkpoint", available_now=True)
-    query.awaitTermination()
-    return tail.tail_report(spark, out, T.source_files(spark, dataset_dir))
+    return tail.live_workload_report(spark, _streamed(spark, dataset_dir, out_dir))
 
 
 def streaming_namespace_buckets(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the log lines through the ingest hop and then the five-minute namespace buckets;
-    return the final windows."""
-    from slowscope.session import new_output_path
-    from slowscope.streaming import buckets, tail
-
-    out = out_dir or new_output_path(spark, "namespace_buckets")
-    tail.use_rocksdb_state(spark)
-    ingest = tail.start_tail(_line_stream(spark, dataset_dir), f"{out}/tail", f"{out}/_checkpoint_tail", available_now=True)
-    ingest.awaitTermination()
-    schema = tail.routed_events(spark, f"{out}/tail").schema
-    events = buckets.routed_event_stream(spark, f"{out}/tail", schema)
-    query = buckets.start_namespace_buckets(events, f"{out}/updates", f"{out}/_checkpoint_buckets", available_now=True)
-    query.awaitTermination()
-    return buckets.namespace_buckets(spark, f"{out}/updates")
+    """Stream the log lines and return the final five-minute windows."""
+    from slowscope.streaming import buckets
+
+    return buckets.namespace_buckets(spark, _streamed(spark, dataset_dir, out_dir))
+
+
+def ingest_in_parallel(spark: SparkSession, dataset_dir: str, writers: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Share the log files out among several ingests that run at the same time; report rows per path."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from slowscope.sources import dataset
+
+    out, lines = out_dir or I.new_dataset_dir(spark), T.log_lines(spark, dataset_dir)
+    dataset.start_from(spark, out, dataset_dir)
+    used = max(T.read_table(spark, dataset_dir, name).agg(F.coalesce(F.max("file_id"), F.lit(0))).first()[0] for name in T.EVENT_TABLES)
+    share = lambda i: lines.where(F.pmod(F.xxhash64("file_name"), F.lit(writers)) == i)
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(lambda i: I.ingest(spark, share(i), out, above=used), range(writers)))
+    return I.rows_per_path(spark, out)
+
+
+def dataset_manifest(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Rows and time range of every file in each event table."""
+    from slowscope.sources import manifest
+
+    return manifest.dataset_manifest(manifest.live_ranges(spark, dataset_dir), T.source_files(spark, dataset_dir))
+
+
+def expire_old_events(spark: SparkSession, dataset_dir: str, keep_days: int = 7, as_of: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Archive old events of a new dataset that starts from this one; report rows per table and file."""
+    from slowscope.plans import retention
+    from slowscope.sources import dataset
+
+    out = out_dir or I.new_dataset_dir(spark)
+    dataset.start_from(spark, out, dataset_dir)
+    return retention.expire_old_events(spark, out, keep_days, as_of)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowscope.functions.filters import AuthFilter, ConnectionFilter, SlowQueryFilter
-from slowscope.operators import access, dashboard, listings, patterns, summary, timeline, trends
+from slowscope.operators import access, changes, dashboard, listings, patterns, sessions, summary, timeline, trends
 from slowscope.sources import tables as T
 
 
@@ -485,3 +485,27 @@ def export_log_search(spark: SparkSession, dataset_dir: str, conditions=None, st
     total = search.multi_condition_matches(lines, conds, start_ts, end_ts).agg(F.count(F.lit(1)).alias("total_matched"))
     params = {"conditions": conds, "start_ts": start_ts, "end_ts": end_ts, "requested_limit": limit, "limit": capped}
     return write_export(spark, rows, _out(spark, out_dir, "export_log_search"), params, total)
+
+
+def load_spikes(spark: SparkSession, dataset_dir: str, factor: float = 3) -> DataFrame:
+    return changes.load_spikes(T.slow_queries(spark, dataset_dir), factor)
+
+
+def explain_load_spikes(spark: SparkSession, dataset_dir: str, factor: float = 3) -> DataFrame:
+    return changes.explain_load_spikes(T.slow_queries(spark, dataset_dir), factor)
+
+
+def compare_query_periods(spark: SparkSession, dataset_dir: str, split_epoch: int | None = None) -> DataFrame:
+    return changes.compare_query_periods(T.slow_queries(spark, dataset_dir), split_epoch)
+
+
+def connection_sessions_by_client(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return sessions.connection_sessions_by_client(T.connections(spark, dataset_dir))
+
+
+def failed_login_bursts(spark: SparkSession, dataset_dir: str, gap_s: int = 600, min_failures: int = 3) -> DataFrame:
+    return sessions.failed_login_bursts(T.authentications(spark, dataset_dir), gap_s, min_failures)
+
+
+def slow_load_by_user(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return sessions.slow_load_by_user(T.log_lines(spark, dataset_dir))

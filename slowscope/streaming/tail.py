@@ -1,91 +1,95 @@
-"""Streaming ingest: follow arriving log lines and keep the event tables current.
-
-The stream de-duplicates lines on (file_name, line_number) with keyed
-state. No watermark bounds that state, because a repeated delivery must
-count once whatever its delay; use the RocksDB state store provider for
-large volumes (state lives on local disk and is checkpointed). Each line
-is routed once and appended to a single Parquet file sink partitioned by
-kind: the file sink's commit log makes the appends exactly-once across
-restarts, and the three event tables are projections of that sink.
+"""Streaming ingest: follow arriving log lines and keep the tables of a dataset current.
+
+Every micro-batch becomes one committed version of the dataset, with the same
+tables that a batch ingest writes, so reports see streamed rows as soon as a batch
+ends. A version carries the number of its batch; a batch that is run again after a
+stop finds its version committed and does nothing.
+
+Which lines have arrived is kept as one bit a line, next to the rows, so repeated
+deliveries count once whatever their delay, and no state has to be held open.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slowscope.operators import extract as X
+from slowscope.plans.ingest import write_version
+from slowscope.schemas import INGEST_RUNS
+from slowscope.session import stored
+from slowscope.sources import dataset
+from slowscope.sources import tables as T
+from slowscope.streaming import buckets
 
-EVENTS = "events"
+SEEN = "file_name string, word bigint, bits bigint"
+WORD, BIT = "cast(line_number div 64 as bigint)", "shiftleft(1L, line_number % 64)"  # where a line's bit is kept
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def stream_versions(spark: SparkSession, dataset_dir: str, stream: str) -> list[str]:
+    """Versions that a stream has committed."""
+    return [c.version for c in dataset.commits(spark, dataset_dir) if c.version.startswith(f"{stream}-batch")]
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) rather than on the JVM heap.
 
-    The line de-duplication state grows with every distinct line, so it must
-    not live in memory. A checkpoint remembers its provider: call this before
-    a query's first start.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+def append_lines(lines: DataFrame, dataset_dir: str, stream: str, batch_id: int) -> None:
+    """Commit the lines of one micro-batch that have not arrived before.
 
-
-def routed_stream(lines: DataFrame) -> DataFrame:
-    """Distinct lines of a log-line stream, routed and typed."""
-    return X.routed_rows(lines.dropDuplicates(["file_name", "line_number"]))
+    A file's first lines replace the rows that the dataset had of it before the
+    stream; later ones are added. Byte offsets stay null, as a batch holds only parts of files.
+    """
+    spark, root = lines.sparkSession, dataset_dir.rstrip("/")
+    earlier, batch = stream_versions(spark, root, stream), f"{stream}-batch{batch_id:09d}-"
+    if any(version.startswith(batch) for version in earlier):
+        return
+    version = batch + uuid.uuid4().hex[:12]
+    seen = T.read_versions(spark, root, "seen", SEEN, earlier).groupBy("file_name", "word").agg(F.bit_or("bits").alias("bits"))
+    logs = lines.where(X.is_log_file("file_name")).withColumn("word", F.expr(WORD))
+    fresh = stored(logs.join(seen, ["file_name", "word"], "left").where(F.coalesce("bits", F.lit(0)).bitwiseAND(F.expr(BIT)) == 0).drop("bits"), "fresh-lines")
+    first = fresh.select("file_name").distinct().join(seen.select("file_name").distinct(), "file_name", "left_anti")
+    write_version(spark, fresh, root, version, replaced=first)
+    fresh.groupBy("file_name", "word").agg(F.bit_or(F.expr(BIT)).alias("bits")).write.parquet(f"{root}/seen/version={version}")
+    buckets.write_windows(spark, root, version)
+    dataset.commit(spark, root, version)
 
 
 def start_tail(
-    lines: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = False,
-    processing_time: str | None = None,
+    lines: DataFrame, dataset_dir: str, checkpoint_dir: str, stream: str = "tail", available_now: bool = False, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start the streaming ingest of a log-line stream into ``out_dir``."""
-    writer = (
-        routed_stream(lines)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("kind")
-        .outputMode("append")
+    """Start the streaming ingest of a log-line stream into a dataset.
+
+    ``stream`` names it within the dataset; a stream keeps its name and checkpoint over restarts.
+    """
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: append_lines(batch, dataset_dir, stream, batch_id)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(f"{out_dir.rstrip('/')}/{EVENTS}")
-
+    return writer.start()
 
-def routed_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Committed rows of the streaming sink (the sink's log hides files of unfinished batches)."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{EVENTS}")
 
+def tail_report(spark: SparkSession, dataset_dir: str, stream: str = "tail") -> DataFrame:
+    """Per log file read by the stream: file id and line counts, as the batch ingest reports them."""
+    runs = T.read_versions(spark, dataset_dir, "ingest_runs", INGEST_RUNS, stream_versions(spark, dataset_dir, stream))
+    counts = ("lines", "slow_rows", "connection_rows", "auth_rows", "rejected_lines")
+    return runs.groupBy("file_name", "file_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
-def streamed_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One event table (slow_queries, connections, authentications) or the quarantine from the sink."""
-    ev = routed_events(spark, out_dir)
-    if name == "quarantine":
-        return ev.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason", "line")
-    column = {"slow_queries": "slow", "connections": "connection", "authentications": "auth"}[name]
-    kind = {"slow_queries": "slow", "connections": "connection", "authentications": "auth"}[name]
-    return ev.where(F.col("kind") == kind).select("file_name", "line_number", f"{column}.*")
 
+def live_workload_report(spark: SparkSession, dataset_dir: str, stream: str = "tail") -> DataFrame:
+    """Slow-query load per namespace over stored and streamed rows, as of the last committed batch.
 
-def tail_report(spark: SparkSession, out_dir: str, source_files: DataFrame) -> DataFrame:
-    """Per log file read by the stream: file id and line counts, as the batch ingest reports them."""
-    ev = routed_events(spark, out_dir)
-    counts = ev.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("kind") == "slow", 1)).alias("slow_rows"),
-        F.count(F.when(F.col("kind") == "connection", 1)).alias("connection_rows"),
-        F.count(F.when(F.col("kind") == "auth", 1)).alias("auth_rows"),
-        F.count(F.when(F.col("kind") == "rejected", 1)).alias("rejected_lines"),
-    )
-    names = ev.select("file_name").distinct().withColumn("line", F.lit("")).withColumn("line_number", F.lit(0))
-    ids = X.extended_file_map(names, source_files).withColumnRenamed("file_path", "file_name")
-    return counts.join(ids, on="file_name", how="left").select(
-        "file_name", "file_id", "lines", "slow_rows", "connection_rows", "auth_rows", "rejected_lines"
+    Stored rows of files that the stream holds are replaced by the streamed ones.
+    """
+    rows = T.read_table(spark, dataset_dir, "slow_queries", with_version=True)
+    streamed = F.coalesce(F.col("version").startswith(f"{stream}-batch"), F.lit(False))
+    return rows.groupBy("namespace").agg(
+        F.count(F.when(~streamed, 1)).alias("stored_executions"),
+        F.count(F.when(streamed, 1)).alias("streamed_executions"),
+        F.sum("duration_ms").cast("bigint").alias("total_duration_ms"),
+        F.max("duration_ms").alias("max_duration_ms"),
+        F.max("ts_epoch").alias("newest_epoch"),
     )

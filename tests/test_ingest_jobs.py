@@ -3,8 +3,12 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from slowscope.plans import ingest as I
+from slowscope.plans import retention as R
 from slowscope.schemas import LOG_LINES
+from slowscope.sources import dataset, manifest
 from slowscope.sources import tables as T
 from slowscope.streaming import buckets, tail
 
@@ -83,9 +87,7 @@ def test_ingest_then_reingest(spark):
     # compaction keeps every live row and lets readers skip the older versions
     live = {n: sorted(map(tuple, T.read_table(spark, root, n).drop("event_date").collect())) for n in ("slow_queries", "connections", "quarantine", "source_files")}
     I.compact(spark, root)
-    from slowscope.sources.dataset import live_versions
-
-    assert len(live_versions(spark, root)) == 1
+    assert len(dataset.live_commits(spark, root)) == 1
     for n, rows in live.items():
         assert sorted(map(tuple, T.read_table(spark, root, n).drop("event_date").collect())) == rows, n
 
@@ -102,49 +104,121 @@ def test_streaming_tail_survives_restart_and_matches_batch(spark):
 
     def run():
         stream = spark.readStream.schema(LOG_LINES).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(landing)
-        q = tail.start_tail(stream, f"{work}/out", f"{work}/ckpt", available_now=True)
-        q.awaitTermination()
+        tail.start_tail(stream, f"{work}/out", f"{work}/ckpt", available_now=True).awaitTermination()
 
     run()
-    # a restart with the same checkpoint and no new input changes nothing
+    # a restart with the same checkpoint and no new input changes nothing, nor does a batch that is run again
     run()
-    empty_files = spark.createDataFrame([], "file_id bigint, file_path string, ingested_at timestamp")
-    streamed = sorted(map(tuple, tail.tail_report(spark, f"{work}/out", empty_files).collect()))
+    tail.append_lines(lines, f"{work}/out", "tail", 1)
+    streamed = sorted(map(tuple, tail.tail_report(spark, f"{work}/out").collect()))
     batch_root = f"{work}/batch"
     batch = sorted(map(tuple, I.ingest(spark, lines, batch_root).collect()))
     assert streamed == batch
-    assert tail.streamed_table(spark, f"{work}/out", "slow_queries").count() == 3
+    for name in ("slow_queries", "connections", "authentications", "quarantine", "source_files"):
+        columns = [c for c in T.TABLE_SCHEMAS[name].names if c not in ("file_offset", "ingested_at")]
+        rows = lambda root: sorted(map(str, T.read_table(spark, root, name).select(*columns).collect()))
+        assert rows(f"{work}/out") == rows(batch_root), name
+
+    windows = {(r.namespace, r.window_start): (r.executions, r.total_duration_ms, r.max_duration_ms) for r in buckets.namespace_buckets(spark, f"{work}/out").collect()}
+    assert sum(v[0] for v in windows.values()) == 3
+    assert sorted(v for k, v in windows.items() if k[0] == "shop.orders") == [(2, 107, 100)]
+    assert all(start.minute % 5 == 0 for _, start in windows)
 
 
-def test_streaming_buckets_match_batch(spark):
+def test_streamed_files_replace_stored_rows(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    I.ingest(spark, make_lines(spark, {"/logs/a.log": [slow(1, dur=900), slow(2, dur=900)], "/logs/old.log": [slow(3, "crm.people", 40)]}), f"{work}/stored")
+    dataset.start_from(spark, f"{work}/live", f"{work}/stored")
     lines = make_lines(spark, FILES)
-    lines.coalesce(1).write.parquet(f"{work}/landing/p0")
-    stream = spark.readStream.schema(LOG_LINES).option("recursiveFileLookup", "true").parquet(f"{work}/landing")
-    tail.start_tail(stream, f"{work}/tail", f"{work}/ckpt_tail", available_now=True).awaitTermination()
-    events = buckets.routed_event_stream(spark, f"{work}/tail", tail.routed_events(spark, f"{work}/tail").schema)
-    q = buckets.start_namespace_buckets(events, f"{work}/updates", f"{work}/ckpt", available_now=True)
-    q.awaitTermination()
-    got = {(r["namespace"], r["window_start"]): (r["executions"], r["total_duration_ms"], r["max_duration_ms"]) for r in buckets.namespace_buckets(spark, f"{work}/updates").collect()}
-    assert sum(v[0] for v in got.values()) == 3
-    orders = {k: v for k, v in got.items() if k[0] == "shop.orders"}
-    assert sorted(orders.values()) == [(2, 107, 100)]
-    assert all(k[1].minute % 5 == 0 for k in got)
+    tail.append_lines(lines.where("line_number <= 2"), f"{work}/live", "tail", 0)
+    tail.append_lines(lines, f"{work}/live", "tail", 1)
+    got = {r.namespace: tuple(r)[1:5] for r in tail.live_workload_report(spark, f"{work}/live").collect()}
+    assert got == {"shop.orders": (0, 2, 107, 100), "crm.people": (1, 1, 140, 100)}
 
 
-def test_versions_keep_commit_order_and_survive_compaction(spark, tmp_path):
-    from slowscope.sources import dataset as D
+def test_overlapping_ingests_keep_all_files(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    one, other = (make_lines(spark, {f"/logs/{name}.log": [slow(i) for i in range(22)], "/logs/both.log": [slow(50)]}) for name in "ab")
+    claim, raced = dataset.claim, []
+
+    def slower_claim(spark, root, number, files):
+        if not raced:  # another whole ingest claims the same number first
+            raced.append(number)
+            I.ingest(spark, other, root)
+        return claim(spark, root, number, files)
+
+    monkeypatch.setattr(dataset, "claim", slower_claim)
+    I.ingest(spark, one, root)
+    assert raced == [1]
+    per_file = T.read_table(spark, root, "slow_queries").groupBy("file_path", "file_id").count().collect()
+    assert {r.file_path: r["count"] for r in per_file} == {"/logs/a.log": 22, "/logs/b.log": 22, "/logs/both.log": 1}
+    assert len({r.file_id for r in per_file}) == 3 == T.source_files(spark, root).count()
+
+
+def test_names_are_taken_once(spark, tmp_path):
+    (tmp_path / "names").mkdir()
+    assert dataset.publish(spark, f"{tmp_path}/names/n1", "first") and not dataset.publish(spark, f"{tmp_path}/names/n1", "second")
+    assert dataset.read_text(spark, f"{tmp_path}/names/n1") == "first" and dataset.names_in(spark, f"{tmp_path}/names") == ["n1"]
+
 
+def test_old_events_move_to_the_archive_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = lambda day, ns: slow(1, ns).replace("2024-03-05", f"2024-03-{day:02d}")
+    undated = slow(1, "x.undated").replace("2024-03-05T", "some day ")
+    I.ingest(spark, make_lines(spark, {"/logs/a.log": [at(1, "x.old"), at(9, "x.edge"), at(20, "x.new"), undated], "/logs/b.log": [at(2, "x.old")]}), root)
+    places = lambda: (sorted(r.namespace for r in T.slow_queries(spark, root).collect()), sorted(r.namespace for r in R.read_archive(spark, root, "slow_queries").collect()))
+    newest = T.slow_queries(spark, root).agg({"ts_epoch": "max"}).first()[0]
+    run = lambda: {(r.table_name, r.file_id): (r.kept_rows, r.archived_rows) for r in R.expire_old_events(spark, root, keep_days=11).collect()}
+    commit = dataset.commit
+    monkeypatch.setattr(dataset, "commit", lambda *a: 1 / 0)  # stopped just before the end
+    with pytest.raises(ZeroDivisionError):
+        run()
+    assert places() == (["x.edge", "x.new", "x.old", "x.old", "x.undated"], [])
+    monkeypatch.setattr(dataset, "commit", commit)
+    run()
+    assert places() == (["x.edge", "x.new", "x.undated"], ["x.old", "x.old"])
+    assert run() == {("slow_queries", 1): (3, 0)} and newest == T.slow_queries(spark, root).agg({"ts_epoch": "max"}).first()[0]
+    # Old events that come in later are there until the next run; a compaction keeps both sides.
+    I.ingest(spark, make_lines(spark, {"/logs/c.log": [at(3, "x.late")]}), root)
+    I.compact(spark, root)
+    assert places() == (["x.edge", "x.late", "x.new", "x.undated"], ["x.old", "x.old"])
+
+
+def test_manifest_follows_ingests_and_bounds_reads(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = lambda day: slow(1).replace("2024-03-05", f"2024-03-{day:02d}")
+    I.ingest(spark, make_lines(spark, {"/logs/a.log": [at(1), at(2)], "/logs/b.log": [at(3)]}), root)
+    I.ingest(spark, make_lines(spark, {"/logs/a.log": [at(1), at(2), at(8)], "/logs/c.log": ["{}"]}), root)
+    found = manifest.dataset_manifest(manifest.live_ranges(spark, root), T.source_files(spark, root)).where("table_name = 'slow_queries'")
+    day = lambda n: 1709287260 + 86400 * (n - 1)
+    assert {r.file_id: (r.event_rows, r.first_epoch, r.last_epoch, r.in_file_map) for r in found.collect()} == {
+        1: (3, day(1), day(8), True), 2: (1, day(3), day(3), True), 3: (0, None, None, True)
+    }
+    early = manifest.read_between(spark, root, "slow_queries", day(3), day(4))
+    assert [r.ts_epoch for r in early.collect()] == [day(3)]
+    opened = manifest.read_between(spark, root, "slow_queries", day(9), day(10)).inputFiles()
+    assert not [path for path in opened if "/slow_queries/" in path]
+
+
+def test_many_ingests_are_one_scan(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(3):
+        I.ingest(spark, make_lines(spark, {f"/logs/{i}.log": [slow(i)]}), root)
+    rows = T.slow_queries(spark, root)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 3 and plan.count("Relation") == 2  # the events, and the files they cover
+
+
+def test_versions_keep_commit_order_and_survive_compaction(spark, tmp_path):
     root = str(tmp_path / "versions")
-    first, late, other = (D.new_version(root)[0] for _ in range(3))
-    D.commit(spark, root, first)
-    seen = D.committed_versions(spark, root)
+    dataset.commit(spark, root, "first")
+    seen = dataset.commits(spark, root)
     # ``late`` was begun before the base and is committed while the base is being written.
-    D.commit(spark, root, late)
-    base = D.new_version(root)[0]
-    (tmp_path / "versions" / f"v-{base}").mkdir(parents=True)
-    D.mark_base(spark, root, base, seen)
-    D.commit(spark, root, base)
-    D.commit(spark, root, other)
-    assert D.committed_versions(spark, root) == [first, late, base, other]
-    assert D.live_versions(spark, root) == [base, late, other]
+    dataset.commit(spark, root, "late")
+    assert dataset.commit_upkeep(spark, root, "whole", dataset.BASE, seen)
+    dataset.commit(spark, root, "other")
+    assert [c.version for c in dataset.commits(spark, root)] == ["first", "late", "whole", "other"]
+    assert [c.version for c in dataset.live_commits(spark, root)] == ["whole", "late", "other"]
+    # Another run of upkeep that began from the same commits has to start again.
+    assert not dataset.commit_upkeep(spark, root, "again", dataset.BASE, seen)
+    assert len(dataset.commits(spark, root)) == 4
