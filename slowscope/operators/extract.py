@@ -40,6 +40,13 @@ LOG_NAME_PATTERN = r"(?i)\.(log|logs|json|txt)($|[-_.])"
 AUTH_SUCCESS_PHRASES = ("successfully authenticated", "authentication succeeded")
 AUTH_FAILURE_PHRASES = ("authentication failed",)
 
+# Text that a line must hold, in any case, to be of a kind.
+PHRASES = {
+    "slow": ("slow query",),
+    "connection": ("connection accepted", "connection ended"),
+    "auth": AUTH_SUCCESS_PHRASES + AUTH_FAILURE_PHRASES,
+}
+
 LINE_KEY = ["file_name", "line_number"]
 
 
@@ -61,6 +68,18 @@ def select_log_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_that_may_be(lines: DataFrame, *kinds: str) -> DataFrame:
+    """Lines that can turn out to be of one of ``kinds``, told by their raw text alone.
+
+    Other lines need not be parsed. JSON may spell letters as escapes, so lines with any are kept.
+    """
+    text, found = F.lower("line"), F.col("line").contains("\\u")
+    for kind in kinds:
+        for phrase in PHRASES[kind]:
+            found = found | text.contains(phrase)
+    return lines.where(found)
+
+
 def parse_lines(lines: DataFrame, include_skipped: bool = False) -> DataFrame:
     """Candidate lines of log files, parsed once, with their route ('slow', 'connection', 'auth', 'other')
     or rejection reason ('bad_json', 'no_time'); with ``include_skipped`` the other lines of log files

@@ -16,28 +16,30 @@ from slowscope.plans import ingest as I
 from slowscope.sources import tables as T
 
 
-def _parsed(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return X.parse_lines(T.log_lines(spark, dataset_dir))
+def _parsed(spark: SparkSession, dataset_dir: str, kind: str | None = None) -> DataFrame:
+    """Parsed lines; with ``kind`` only those that may be of it."""
+    lines = T.log_lines(spark, dataset_dir)
+    return X.parse_lines(X.lines_that_may_be(lines, kind) if kind else lines)
 
 
 def extract_slow_queries(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return X.extract_slow_queries(_parsed(spark, dataset_dir))
+    return X.extract_slow_queries(_parsed(spark, dataset_dir, "slow"))
 
 
 def operation_of_command(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return X.operation_of_command(_parsed(spark, dataset_dir))
+    return X.operation_of_command(_parsed(spark, dataset_dir, "slow"))
 
 
 def fingerprint_slow_queries(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return X.fingerprint_slow_queries(_parsed(spark, dataset_dir))
+    return X.fingerprint_slow_queries(_parsed(spark, dataset_dir, "slow"))
 
 
 def extract_connections(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return X.extract_connections(_parsed(spark, dataset_dir))
+    return X.extract_connections(_parsed(spark, dataset_dir, "connection"))
 
 
 def extract_authentications(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return X.extract_authentications(_parsed(spark, dataset_dir))
+    return X.extract_authentications(_parsed(spark, dataset_dir, "auth"))
 
 
 def quarantine_bad_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:

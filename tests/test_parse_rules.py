@@ -176,3 +176,18 @@ def test_assign_file_ids(spark):
     assert got == [(3, "/l/b.log", False), (5, "/l/known.log", False), (7, "/l/known.log", False), (8, "/l/a.log", True), (9, "/l/z.log", True)]
     fmap = {r["file_path"]: r["file_id"] for r in X.extended_file_map(lines, existing).collect()}
     assert fmap["/l/known.log"] == 5
+
+
+def test_lines_are_filtered_before_they_are_parsed(spark, sf001):
+    from slowscope.plans import jobs
+    from slowscope.sources import tables
+
+    plan = jobs.extract_slow_queries(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parse, text = (next(i for i, step in enumerate(plan) if part in step) for part in ("from_json", "Contains(lower(line"))
+    assert parse < text
+    whole = X.parse_lines(tables.log_lines(spark, sf001))
+    for kind, job, extract in (("slow", jobs.operation_of_command, X.operation_of_command), ("auth", jobs.extract_authentications, X.extract_authentications)):
+        assert sorted(map(str, job(spark, sf001).collect())) == sorted(map(str, extract(whole).collect())), kind
+    # The log line is made up for the test: its message is written with an escape.
+    escaped = '{"t":{"$date":"2024-03-05T10:00:00Z"},"msg":"\\u0053low query","attr":{"ns":"a.b"}}'
+    assert X.extract_slow_queries(X.parse_lines(X.lines_that_may_be(lines_df(spark, [escaped, "{}"]), "slow"))).count() == 1
