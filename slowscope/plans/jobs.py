@@ -148,3 +148,25 @@ def expire_old_events(spark: SparkSession, dataset_dir: str, keep_days: int = 7,
     out = out_dir or I.new_dataset_dir(spark)
     dataset.start_from(spark, out, dataset_dir)
     return retention.expire_old_events(spark, out, keep_days, as_of)
+
+
+def remove_copied_files(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove files whose events other files hold too from a new dataset that starts from this one; report per file."""
+    from slowscope.plans import copies
+    from slowscope.sources import dataset
+
+    out = out_dir or I.new_dataset_dir(spark)
+    dataset.start_from(spark, out, dataset_dir)
+    return copies.remove_copied_files(spark, out)
+
+
+def refresh_daily_rollup(spark: SparkSession, dataset_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the daily rollup of the dataset's slow queries, ingest its log lines and bring the rollup up to date."""
+    from slowscope.plans import rollup
+    from slowscope.sources import dataset
+
+    out = out_dir or I.new_dataset_dir(spark)
+    dataset.start_from(spark, out, dataset_dir)
+    rollup.refresh_daily_rollup(spark, out)
+    I.ingest(spark, T.log_lines(spark, dataset_dir), out)
+    return rollup.refresh_daily_rollup(spark, out)

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 BASE = "base"  # note of a version that holds every live row
 BEFORE = "before="  # note of a version that archived all rows with an earlier epoch second
+COPIES = "copies"  # note of a version that removed files whose events others hold too
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A committed version; ``note`` is empty, ``BASE`` or ``BEFORE`` with an epoch second."""
+    """A committed version; ``note`` is empty, ``BASE``, ``COPIES`` or ``BEFORE`` with an epoch second."""
 
     version: str
     note: str = ""
@@ -125,12 +126,12 @@ def commit(spark: SparkSession, root: str, version: str, note: str = "") -> None
 
 
 def contained_versions(spark: SparkSession, root: str, version: str) -> list[str]:
-    """The versions that a base was made from, or whose old rows a version archived."""
+    """The versions that a base was made from, or that an archiving or clean-up run worked on."""
     return read_text(spark, f"{root.rstrip('/')}/contained/{version}").split()
 
 
 def commit_upkeep(spark: SparkSession, root: str, version: str, note: str, seen: list[Commit]) -> bool:
-    """Publish a compaction or an archiving run that worked on the ``seen`` commits.
+    """Publish a compaction, an archiving run or a clean-up that worked on the ``seen`` commits.
 
     Such runs follow each other: of two that began from the same one, only the first
     counts, and False tells the other to start again. If the first stopped between its claim

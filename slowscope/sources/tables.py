@@ -73,6 +73,22 @@ def archived(spark: SparkSession, dataset_dir: str, run: dataset.Commit, by_day:
     return then & ((whole_day | expired(run.before)) if by_day else expired(run.before))
 
 
+def removed_files(spark: SparkSession, dataset_dir: str, versions: list[str]) -> DataFrame:
+    """Ids of the files that clean-ups removed in the given versions."""
+    return read_versions(spark, dataset_dir, "removed", "file_id bigint", versions).select("file_id").distinct()
+
+
+def without_removed(spark: SparkSession, dataset_dir: str, rows: DataFrame, live: list[dataset.Commit]) -> DataFrame:
+    """Leave out rows of removed files, unless their version is one that the clean-up had not seen."""
+    for c in live:
+        if c.note == dataset.COPIES:
+            seen = F.split(F.lit(" ".join(dataset.contained_versions(spark, dataset_dir, c.version))), " ")
+            gone = removed_files(spark, dataset_dir, [c.version]).withColumn("gone", F.lit(True))
+            later = F.col("version").isNotNull() & ~F.array_contains(seen, F.col("version"))
+            rows = rows.join(gone, "file_id", "left").where(F.col("gone").isNull() | later).drop("gone")
+    return rows
+
+
 def _read_live(spark: SparkSession, dataset_dir: str, name: str, live: list[dataset.Commit], only: set[str] | None) -> DataFrame:
     """Live rows of a table: written by a version that no later one replaces, and not archived since."""
     schema = TABLE_SCHEMAS[name]
@@ -85,6 +101,8 @@ def _read_live(spark: SparkSession, dataset_dir: str, name: str, live: list[data
         for c in live:
             if c.before is not None:
                 rows = rows.where(~archived(spark, dataset_dir, c, "event_date" in rows.columns))
+    if name in EVENT_TABLES or name == "source_files":
+        rows = without_removed(spark, dataset_dir, rows, live)
     key = FILE_KEYED.get(name)
     if key and (start or len(versions) > 1):
         since = covered_files(spark, dataset_dir, versions, key)
