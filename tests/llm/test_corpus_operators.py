@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -131,6 +132,30 @@ def test_decontamination_of_short_and_long_items(spark):
     }
 
 
+def test_contamination_equals_brute_force(spark):
+    rng = random.Random(3)
+    draw = lambda n: rng.choices("ab cd Ef gh ij éa".split(), k=n)
+    items = [(f"q{i}", " ".join(draw(n))) for i, n in enumerate([2, 3, 5, 6, 6, 9, 14, 0])] + [("none", None), ("q1", "other words of one id")]
+    rows = [(i, ", ".join(draw(rng.randint(0, 60)) + (items[i % 8][1].split() if i % 3 else []) + draw(5))) for i in range(40)] + ODD
+    split = lambda text: re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").lower())
+    expected = []
+    for i, text in rows:
+        words, hit, found = split(text), set(), set()
+        for item, passage in items:
+            wanted = split(passage)
+            size = min(6, len(wanted))
+            for a in range(len(wanted) - size + 1 if wanted else 0):
+                for b in range(len(words) - size + 1):
+                    if words[b : b + size] == wanted[a : a + size]:
+                        hit |= set(range(b, b + size))
+                        found.add(item)
+        expected.append((i, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    got = decontaminate.contamination(texts(frame(spark, rows).drop("n_words")), benchmark, window=6)
+    got = got.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_documents_without_id_are_searched(spark, tmp_path):
     passage = " ".join(f"p{k}" for k in range(20))
     # The credential is made up for the test.
@@ -244,6 +269,21 @@ def test_secrets_and_random_strings(spark):
     assert {(r.doc_id, r.kind, r.start, r.stop) for r in found} == {(1000, "random", 2, 30), (1001, "assign", 0, 25)}
 
 
+def test_pattern_spans_equal_brute_force(spark):
+    # Made-up keys, put together at random for this test.
+    rng = random.Random(8)
+    parts = ["password", "API_key", "apikey", "token", '"', "'", " ", " ", "=", ":", ":=", "AKIA", "AKIAQQ7", "QX12ZZ90LLMM", "0123456789abcdef", "beef", "é", "\n", "Zz9/+_.-", "-"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randint(1, 60)))) for i in range(300)] + ODD
+    kinds = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 18),
+        "hex": ("[0-9a-f]+", 0, 16),
+    }
+    expected = {(i, kind, m.start(), m.end()) for i, text in rows for kind, (p, g, least) in kinds.items() for m in re.finditer(p, text or "") if len(m[g]) >= least}
+    got = secrets.find_secrets(texts(frame(spark, rows).drop("n_words"))).where("kind != 'random'").collect()
+    assert {(r.doc_id, r.kind, r.start, r.stop) for r in got} == expected and len(expected) > 100
+
+
 def test_random_strings_of_few_characters_without_known_secrets(spark):
     # The keys are made up for the test; the first has seven different characters.
     docs = [(i, "plain_words and other ordinary_identifiers of common training text") for i in range(50)]
