@@ -40,6 +40,28 @@ def single_or(c: str | Column, label: str = "MIXED") -> Column:
     return F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.lit(label))
 
 
+def fingerprints(names: list[str]) -> list[Column]:
+    """Aggregates ``low_<name>`` and ``high_<name>``: equal where a group has one value (see ``label_of``)."""
+    return [pick(F.xxhash64(c)).alias(f"{end}_{c}") for c in names for end, pick in (("low", F.min), ("high", F.max))]
+
+
+def label_of(name: str, label: str = "MIXED") -> Column:
+    """Like ``single_or``, for ``with_texts`` over groups that have ``fingerprints``."""
+    return F.when(F.col(f"_group.low_{name}") == F.col(f"_group.high_{name}"), F.max(name)).otherwise(F.lit(label)).alias(name)
+
+
+def with_texts(groups: DataFrame, rows: DataFrame, keys: list[str], match: Column, texts: list[Column]) -> DataFrame:
+    """Add aggregates over text to a page of groups.
+
+    Tasks sort all their rows to aggregate text, and send a text for every
+    group. So ``groups`` are formed and cut to a page by numbers alone, and
+    ``texts`` are taken from the few ``rows`` that ``match`` them. Columns of
+    the group are ``_group.<name>`` there. Every group needs a matching row.
+    """
+    wanted = groups.select(*keys, F.struct(*groups.columns).alias("_group"))
+    return rows.join(wanted, keys).where(match).groupBy("_group").agg(*texts).select("_group.*", "*").drop("_group")
+
+
 def all_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions, F.lit(True))
 

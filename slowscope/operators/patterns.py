@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from slowscope.functions.common import attach_row, blank_to, page_rows, single_or, sum_long
+from slowscope.functions.common import attach_row, blank_to, fingerprints, label_of, page_rows, single_or, sum_long, with_texts
 from slowscope.functions.filters import SlowQueryFilter, plan_class, timed_rows
 
 PATTERN_COLUMNS = ["namespace", "plan_summary", "query_hash", "database", "collection"]
@@ -59,10 +59,6 @@ def _max_by_nonnull(value: str, order: Column) -> Column:
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
-def _min_by_nonnull(value: str, order: Column) -> Column:
-    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
-
-
 def slow_query_patterns(
     slow: DataFrame,
     flt: SlowQueryFilter | None = None,
@@ -73,12 +69,13 @@ def slow_query_patterns(
     plan: str | None = None,
 ) -> DataFrame:
     """Pattern list with statistics, first/last seen and a slowest sample; slowest on average first."""
+    keys = GROUPINGS[grouping]
+    labelled = [c for c in [*PATTERN_COLUMNS, "operation"] if c not in keys]
+    rows = pattern_rows(slow, flt, threshold_ms, plan)
     groups = (
-        pattern_rows(slow, flt, threshold_ms, plan)
-        .groupBy(*GROUPINGS[grouping])
+        rows.groupBy(*keys)
         .agg(
-            *_mixed_columns(grouping, "MIXED"),
-            single_or("operation", "MIXED").alias("operation"),
+            *fingerprints(labelled),
             F.count(F.lit(1)).alias("execution_count"),
             F.avg("duration_ms").alias("avg_duration_ms"),
             F.min("duration_ms").alias("min_duration_ms"),
@@ -92,9 +89,6 @@ def slow_query_patterns(
             F.avg("keys_examined").alias("avg_keys_examined"),
             F.min("ts_epoch").alias("first_seen_epoch"),
             F.max("ts_epoch").alias("last_seen_epoch"),
-            _min_by_nonnull("timestamp", F.struct(F.col("ts_epoch"), F.col("timestamp"))).alias("first_seen"),
-            _max_by_nonnull("timestamp", F.struct(F.col("ts_epoch"), F.col("timestamp"))).alias("last_seen"),
-            _max_by_nonnull("query_text", F.struct(F.col("duration_ms"), F.col("query_text"))).alias("sample_query"),
         )
         .withColumn("pattern_key", pattern_key(grouping))
     )
@@ -102,8 +96,7 @@ def slow_query_patterns(
         F.col("avg_duration_ms").desc(),
         F.col("execution_count").desc(),
         F.col("pattern_key").asc(),
-        F.col("database").asc(),
-        F.col("collection").asc(),
+        *[F.col(c).asc() for c in ("database", "collection") if c in keys],
     ]
     cols = [
         "pattern_key", "namespace", "plan_summary", "query_hash", "database", "collection", "operation",
@@ -112,9 +105,19 @@ def slow_query_patterns(
         "total_keys_examined", "avg_keys_examined", "first_seen_epoch", "last_seen_epoch",
         "first_seen", "last_seen", "sample_query",
     ]
-    paged = page_rows(groups.select(*cols), order, page, per_page)
+    first, last, slowest = (
+        F.col(c).eqNullSafe(F.col(f"_group.{extreme}"))
+        for c, extreme in (("ts_epoch", "first_seen_epoch"), ("ts_epoch", "last_seen_epoch"), ("duration_ms", "max_duration_ms"))
+    )
+    texts = [
+        *[label_of(c) for c in labelled],
+        F.min(F.when(first, F.col("timestamp"))).alias("first_seen"),
+        F.max(F.when(last, F.col("timestamp"))).alias("last_seen"),
+        F.max(F.when(slowest, F.col("query_text"))).alias("sample_query"),
+    ]
+    paged = with_texts(page_rows(groups, order, page, per_page), rows, keys, first | last | slowest, texts)
     total = groups.agg(F.count(F.lit(1)).alias("total_groups"))
-    return attach_row(paged, total).orderBy(*order)
+    return attach_row(paged.select(*cols), total).orderBy(*order)
 
 
 NORMALISED_SLOW_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from slowscope.functions.common import single_or, sum_long
+from slowscope.functions.common import fingerprints, label_of, sum_long, with_texts
 from slowscope.functions.filters import SlowQueryFilter
 from slowscope.functions.timefmt import iso_utc_from_epoch
 from slowscope.operators.patterns import normalise
@@ -35,7 +35,16 @@ def trend_rows(slow: DataFrame, grouping: str = "pattern_key", flt: SlowQueryFil
     return normalise(flt.apply(slow)).withColumn("group_key", trend_key(grouping))
 
 
-def query_trend_patterns(
+LABELS = ["namespace", "database", "collection", "operation", "plan_summary", "query_hash"]
+
+
+def _heaviest_first(order_by: str, order_dir: str) -> list[Column]:
+    order_by = order_by if order_by in ORDERABLE else "total_duration_ms"
+    first = F.col(order_by).asc() if str(order_dir).lower() == "asc" else F.col(order_by).desc()
+    return [first, F.col("total_duration_ms").desc(), F.col("group_key").asc()]
+
+
+def heaviest_groups(
     slow: DataFrame,
     grouping: str = "pattern_key",
     order_by: str = "total_duration_ms",
@@ -43,14 +52,12 @@ def query_trend_patterns(
     summary_limit: int = 500,
     flt: SlowQueryFilter | None = None,
 ) -> DataFrame:
-    """The heaviest groups for the trend view, with MIXED labels and a slowest sample."""
-    order_by = order_by if order_by in ORDERABLE else "total_duration_ms"
-    first = F.col(order_by).asc() if str(order_dir).lower() == "asc" else F.col(order_by).desc()
-    groups = (
+    """Keys and measures of the groups chosen for the trend view, without any text but the key."""
+    return (
         trend_rows(slow, grouping, flt)
         .groupBy("group_key")
         .agg(
-            *[single_or(c, "MIXED").alias(c) for c in ("namespace", "database", "collection", "operation", "plan_summary", "query_hash")],
+            *fingerprints(LABELS),
             F.count(F.lit(1)).alias("execution_count"),
             F.avg("duration_ms").alias("avg_duration_ms"),
             F.min("duration_ms").alias("min_duration_ms"),
@@ -58,14 +65,33 @@ def query_trend_patterns(
             sum_long("duration_ms").alias("total_duration_ms"),
             sum_long("docs_examined").alias("docs_examined"),
             sum_long("docs_returned").alias("docs_returned"),
-            F.max_by(F.col("query_text"), F.when(F.col("query_text").isNotNull(), F.struct("duration_ms", "query_text"))).alias("sample_query"),
         )
+        .orderBy(*_heaviest_first(order_by, order_dir))
+        .limit(summary_limit)
     )
+
+
+def query_trend_patterns(
+    slow: DataFrame,
+    grouping: str = "pattern_key",
+    order_by: str = "total_duration_ms",
+    order_dir: str = "desc",
+    summary_limit: int = 500,
+    flt: SlowQueryFilter | None = None,
+) -> DataFrame:
+    """The heaviest groups for the trend view, with MIXED labels and a slowest sample."""
+    groups = heaviest_groups(slow, grouping, order_by, order_dir, summary_limit, flt)
+    slowest = F.col("duration_ms").eqNullSafe(F.col("_group.max_duration_ms"))
+    texts = [*[label_of(c) for c in LABELS], F.max("query_text").alias("sample_query")]
     qh = F.col("query_hash")
     return (
-        groups.withColumn("synthetic_hash", (F.length(qh) > 10) & qh.rlike("^[0-9A-Fa-f]+$"))
-        .orderBy(first, F.col("total_duration_ms").desc(), F.col("group_key").asc())
-        .limit(summary_limit)
+        with_texts(groups, trend_rows(slow, grouping, flt), ["group_key"], slowest, texts)
+        .select(
+            "group_key", *LABELS, "execution_count", "avg_duration_ms", "min_duration_ms", "max_duration_ms",
+            "total_duration_ms", "docs_examined", "docs_returned", "sample_query",
+            ((F.length(qh) > 10) & qh.rlike("^[0-9A-Fa-f]+$")).alias("synthetic_hash"),
+        )
+        .orderBy(*_heaviest_first(order_by, order_dir))
     )
 
 
@@ -108,7 +134,7 @@ def _selected_rows(rows: DataFrame, selected: DataFrame) -> DataFrame:
 def pattern_time_buckets(slow: DataFrame, bucket_minutes: int = 60, grouping: str = "pattern_key", **kwargs) -> DataFrame:
     """Per selected pattern and fixed-width time bucket: counts, durations and labels."""
     rows = trend_rows(slow, grouping, kwargs.get("flt"))
-    selected = query_trend_patterns(slow, grouping=grouping, **kwargs)
+    selected = heaviest_groups(slow, grouping=grouping, **kwargs)
     width = 60 * max(1, int(bucket_minutes))
     b = (
         _selected_rows(rows.where(F.col("ts_epoch").isNotNull()), selected)
@@ -144,7 +170,7 @@ def selected_pattern_executions(
 ) -> DataFrame:
     """Executions of the selected patterns, oldest first."""
     rows = trend_rows(slow, grouping, kwargs.get("flt"))
-    selected = query_trend_patterns(slow, grouping=grouping, **kwargs)
+    selected = heaviest_groups(slow, grouping=grouping, **kwargs)
     return (
         _selected_rows(rows, selected)
         .orderBy(*execution_order())
