@@ -8,6 +8,7 @@ import pytest
 from slowscope.plans import ingest as I
 from slowscope.plans import retention as R
 from slowscope.schemas import LOG_LINES
+from slowscope.session import work_dir
 from slowscope.sources import dataset, manifest
 from slowscope.sources import tables as T
 from slowscope.streaming import buckets, tail
@@ -222,3 +223,24 @@ def test_versions_keep_commit_order_and_survive_compaction(spark, tmp_path):
     # Another run of upkeep that began from the same commits has to start again.
     assert not dataset.commit_upkeep(spark, root, "again", dataset.BASE, seen)
     assert len(dataset.commits(spark, root)) == 4
+
+
+def test_stream_settings_stay_in_the_stream(spark, monkeypatch):
+    """Batches run with the settings that keep their cost per line low; the caller's session keeps its own."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    make_lines(spark, FILES).write.parquet(f"{work}/in")
+    before, during = {name: spark.conf.get(name) for name in tail.SETTINGS}, []
+    monkeypatch.setattr(tail, "append_lines", lambda batch, *_: during.append({name: batch.sparkSession.conf.get(name) for name in tail.SETTINGS}))
+    tail.start_tail(spark.readStream.schema(LOG_LINES).parquet(f"{work}/in"), f"{work}/out", f"{work}/ckpt", available_now=True).awaitTermination()
+    assert during == [tail.SETTINGS]
+    assert {name: spark.conf.get(name) for name in tail.SETTINGS} == before != tail.SETTINGS
+
+
+def test_arriving_text_is_not_copied(spark):
+    """Of a batch, only parsed lines are written; raw text stays with quarantined lines."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old = set(dataset.names_in(spark, f"{work_dir(spark)}/fresh-lines"))
+    tail.append_lines(make_lines(spark, FILES), f"{work}/out", "tail", 0)
+    assert set(dataset.names_in(spark, f"{work_dir(spark)}/fresh-lines")) == old
+    staged = spark.read.parquet(f"{work}/out/staging")
+    assert {r.line for r in staged.where("line is not null").collect()} == {'{"t":"x","msg":"Slow query"}', '{"msg":'}
